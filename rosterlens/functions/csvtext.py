@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma separates fields only when an even number of quotes follows it to the end of the line.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field and the comma that ends it: a quoted field (doubled quotes inside) or any run of
+# non-commas.  Written with possessive loops so that long fields neither backtrack nor recurse;
+# matching a line with one comma appended finds each field exactly once, in linear time.
+FIELD_PATTERN = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -27,9 +29,14 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def raw_fields(line: Column) -> Column:
+    """CSV fields of a line as written (still quoted); an empty field is an empty string."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+
+
 def split_fields(line: Column) -> Column:
-    """CSV fields of a line, unquoted; an empty field is kept as an empty string."""
-    return F.transform(F.split(line, FIELD_SEPARATOR, -1), unquote)
+    """CSV fields of a line, unquoted."""
+    return F.transform(raw_fields(line), unquote)
 
 
 def is_blank(line: Column) -> Column:

@@ -21,10 +21,24 @@ def check_grain(grain: str) -> str:
     return grain
 
 
+# Shapes of text each known format can possibly accept.  A format is only tried on
+# text of its shape: a failed parse costs an exception inside the JVM, and text of
+# another shape could never parse anyway, so the result is unchanged.
+_FORMAT_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+}
+
+
 def parse_date(col: Column | str, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
     """Text to date, trying each format in turn; text no format accepts becomes null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
+    attempts = []
+    for fmt in formats:
+        attempt = F.try_to_date(c, fmt)
+        shape = _FORMAT_SHAPES.get(fmt)
+        attempts.append(F.when(c.rlike(shape), attempt) if shape else attempt)
+    return F.coalesce(*attempts)
 
 
 def period_start(col: Column | str, grain: str) -> Column:

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from rosterlens.functions.measures import as_int
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 
-HIRE, TERM, STATUS = F.col("DateofHire"), F.col("DateofTermination"), F.col("EmploymentStatus")
+def _hire():
+    return F.col("DateofHire")
+
+
+def _term():
+    return F.col("DateofTermination")
 
 COHORTS = ("active", "leavers", "confirmed_leavers")
 
@@ -31,11 +36,12 @@ def on_roll_condition(year) -> Column:
 
     Status is ignored and a null hire date never qualifies.
     """
-    return (HIRE <= year_stop(year)) & (TERM.isNull() | (TERM >= year_start(year)))
+    return (_hire() <= year_stop(year)) & (_term().isNull() | (_term() >= year_start(year)))
 
 
-def status_is_active(status: Column = STATUS) -> Column:
+def status_is_active(status: Column | None = None) -> Column:
     """Lower-cased status is exactly ``active``; nothing is trimmed, null fails."""
+    status = F.col("EmploymentStatus") if status is None else status
     return F.coalesce(F.lower(status) == F.lit("active"), F.lit(False))
 
 
@@ -45,7 +51,7 @@ def active_condition(year) -> Column:
 
 def left_in_condition(year) -> Column:
     """Termination date falls in ``year``, whatever the status or hire date."""
-    return TERM.between(year_start(year), year_stop(year))
+    return _term().between(year_start(year), year_stop(year))
 
 
 def confirmed_left_condition(year) -> Column:
@@ -70,7 +76,7 @@ def confirmed_leavers_in(df: DataFrame, year) -> DataFrame:
 
 
 def ever_left(df: DataFrame) -> DataFrame:
-    return df.filter(TERM.isNotNull())
+    return df.filter(_term().isNotNull())
 
 
 def cohort(df: DataFrame, year, name: str) -> DataFrame:
@@ -87,8 +93,8 @@ def cohort(df: DataFrame, year, name: str) -> DataFrame:
 def ever_left_count(df: DataFrame) -> DataFrame:
     """One row: records with a termination date and records without one."""
     return df.agg(
-        F.count_if(TERM.isNotNull()).alias("left"),
-        F.count_if(TERM.isNull()).alias("still_employed"),
+        F.count_if(_term().isNotNull()).alias("left"),
+        F.count_if(_term().isNull()).alias("still_employed"),
     )
 
 

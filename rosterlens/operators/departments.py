@@ -14,24 +14,25 @@ from rosterlens.functions.rounding import round_half_even
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 from rosterlens.operators.cohorts import active_in
 
-DEPT = F.col("Department")
+def _dept():
+    return F.col("Department")
 
 
 def department_headcount(df: DataFrame, year) -> DataFrame:
     """Active headcount per department in ``year`` (present smallest first)."""
-    return active_in(df, year).where(DEPT.isNotNull()).groupBy("Department").agg(
+    return active_in(df, year).where(_dept().isNotNull()).groupBy("Department").agg(
         F.count(F.lit(1)).alias("count"))
 
 
 def department_projects(df: DataFrame, year) -> DataFrame:
     """Special projects of each department's active staff in ``year``; all-null sums to 0."""
-    return active_in(df, year).where(DEPT.isNotNull()).groupBy("Department").agg(
+    return active_in(df, year).where(_dept().isNotNull()).groupBy("Department").agg(
         F.coalesce(F.sum("SpecialProjectsCount"), F.lit(0)).cast("long").alias("projects"))
 
 
 def department_workload(df: DataFrame) -> DataFrame:
     """Mean special-project count per department over all records, leavers included."""
-    return df.where(DEPT.isNotNull()).groupBy("Department").agg(
+    return df.where(_dept().isNotNull()).groupBy("Department").agg(
         F.avg("SpecialProjectsCount").alias("avg_workload"))
 
 
@@ -44,7 +45,7 @@ def _turnover_aggs():
 
 def department_turnover(df: DataFrame) -> DataFrame:
     """All-time leavers over all-time records per department, in percent to 2 decimals."""
-    return df.where(DEPT.isNotNull()).groupBy("Department").agg(*_turnover_aggs())
+    return df.where(_dept().isNotNull()).groupBy("Department").agg(*_turnover_aggs())
 
 
 def workload_vs_turnover(df: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def workload_vs_turnover(df: DataFrame) -> DataFrame:
     Both share the department key and the same rows, so the join of the two
     reports folds into one aggregation.
     """
-    return df.where(DEPT.isNotNull()).groupBy("Department").agg(
+    return df.where(_dept().isNotNull()).groupBy("Department").agg(
         F.avg("SpecialProjectsCount").alias("avg_workload"), *_turnover_aggs())
 
 
@@ -62,7 +63,7 @@ def department_extremes(df: DataFrame, year) -> DataFrame:
 
     Ties go to the smallest department name; no rows for an empty active cohort.
     """
-    per_dept = active_in(df, year).where(DEPT.isNotNull()).groupBy("Department").agg(
+    per_dept = active_in(df, year).where(_dept().isNotNull()).groupBy("Department").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.coalesce(F.sum("SpecialProjectsCount"), F.lit(0)).cast("long").alias("projects"),
     )

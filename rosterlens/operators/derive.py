@@ -9,23 +9,28 @@ from rosterlens.functions.measures import age_in_year as age_expr
 from rosterlens.functions.measures import monthly_pay, tenure_at_year_end as tenure_end_expr, tenure_to_date
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 
-HIRE, TERM = F.col("DateofHire"), F.col("DateofTermination")
+def _hire():
+    return F.col("DateofHire")
+
+
+def _term():
+    return F.col("DateofTermination")
 
 
 def derive_employee_measures(df: DataFrame, as_of=None) -> DataFrame:
     """The dashboard's derivations: hire and termination years, tenure to date (365-day years), monthly pay."""
     return df.select(
         "EmpID", "DateofHire", "DateofTermination", "PayRate",
-        F.year(HIRE).cast("int").alias("HireYear"),
-        F.year(TERM).cast("int").alias("TermYear"),
-        tenure_to_date(HIRE, TERM, as_of, 365.0).alias("TenureYears"),
+        F.year(_hire()).cast("int").alias("HireYear"),
+        F.year(_term()).cast("int").alias("TermYear"),
+        tenure_to_date(_hire(), _term(), as_of, 365.0).alias("TenureYears"),
         monthly_pay(F.col("PayRate")).alias("MonthlyPay"),
     )
 
 
 def tenure_at_year_end(df: DataFrame, year) -> DataFrame:
     """Tenure in years (365.25 days) at the end of ``year``, or at termination if earlier; unrounded."""
-    return df.select("EmpID", tenure_end_expr(HIRE, TERM, year).alias("TenureYears"))
+    return df.select("EmpID", tenure_end_expr(_hire(), _term(), year).alias("TenureYears"))
 
 
 def age_in_year(df: DataFrame, year) -> DataFrame:

@@ -27,12 +27,20 @@ from rosterlens.functions.rounding import round_half_even, safe_ratio
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 from rosterlens.operators.cohorts import status_is_active
 
-HIRE_YEAR = F.year("DateofHire")
-TERM_YEAR = F.year("DateofTermination")
+def _hire_year():
+    return F.year("DateofHire")
 
-# A window over a whole *aggregated* frame (spell summary, per-year KPIs): a few
-# hundred rows at most, never employee rows.
-WHOLE = Window.partitionBy()
+
+def _term_year():
+    return F.year("DateofTermination")
+
+
+def _whole():
+    """A window over a whole *aggregated* frame (spell summary, per-year KPIs).
+
+    Those frames hold a few hundred rows at most; it is never used on employee rows.
+    """
+    return Window.partitionBy()
 
 KPI_NAMES = ("active", "leavers", "turnover_rate", "avg_tenure", "avg_monthly_pay")
 
@@ -41,20 +49,20 @@ KPI_NAMES = ("active", "leavers", "turnover_rate", "avg_tenure", "avg_monthly_pa
 
 def event_years(df: DataFrame) -> DataFrame:
     """Add HireYear and TermYear: calendar years of the two dates, null stays null."""
-    return df.withColumns({"HireYear": HIRE_YEAR, "TermYear": TERM_YEAR})
+    return df.withColumns({"HireYear": _hire_year(), "TermYear": _term_year()})
 
 
 def year_domain(df: DataFrame) -> DataFrame:
     """Distinct calendar years of any non-null hire or termination date."""
-    years = df.select(F.explode(F.array(HIRE_YEAR, TERM_YEAR)).alias("year"))
+    years = df.select(F.explode(F.array(_hire_year(), _term_year())).alias("year"))
     return years.where(F.col("year").isNotNull()).distinct().select(F.col("year").cast("int"))
 
 
 def latest_year(df: DataFrame) -> DataFrame:
     """One row: the latest event year (the default analysis year) and the latest termination year."""
     return df.agg(
-        F.greatest(F.max(HIRE_YEAR), F.max(TERM_YEAR)).cast("int").alias("latest_year"),
-        F.max(TERM_YEAR).cast("int").alias("latest_term_year"),
+        F.greatest(F.max(_hire_year()), F.max(_term_year())).cast("int").alias("latest_year"),
+        F.max(_term_year()).cast("int").alias("latest_term_year"),
     )
 
 
@@ -79,8 +87,8 @@ def spell_summary(df: DataFrame, by: tuple[str, ...] = (), hours: int = HOURS_PE
     return (
         df.groupBy(
             *by,
-            HIRE_YEAR.alias("HireYear"),
-            TERM_YEAR.alias("TermYear"),
+            _hire_year().alias("HireYear"),
+            _term_year().alias("TermYear"),
             status_is_active().alias("active_lower"),
             F.coalesce(F.col("EmploymentStatus") == F.lit("Active"), F.lit(False)).alias("active_exact"),
         )
@@ -125,7 +133,7 @@ def _year_totals(summary: DataFrame, year: Column, prefix: str = "") -> list[Col
 def _with_year(summary: DataFrame, year) -> DataFrame:
     """Attach the analysis year; None takes the latest year of the summary itself."""
     if year is None:
-        y = F.greatest(F.max("HireYear").over(WHOLE), F.max("TermYear").over(WHOLE))
+        y = F.greatest(F.max("HireYear").over(_whole()), F.max("TermYear").over(_whole()))
     else:
         y = as_int(year)
     return summary.withColumn("_year", y.cast("int"))
@@ -194,7 +202,7 @@ def _spell_years(summary: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     marks the event years without a second pass over the data.
     """
     hy, ty = F.col("HireYear"), F.col("TermYear")
-    last = F.greatest(F.max(hy).over(WHOLE), F.max(ty).over(WHOLE))
+    last = F.greatest(F.max(hy).over(_whole()), F.max(ty).over(_whole()))
     spell = F.when(hy.isNotNull() & (ty.isNull() | (ty >= hy)), F.sequence(hy, F.coalesce(ty, F.col("_last"))))
     rolled = summary.withColumn("_last", last).select("*", F.explode(spell).alias("year"))
     y = F.col("year")
@@ -331,8 +339,8 @@ def kpi_current(df: DataFrame) -> DataFrame:
     """
     s = spell_summary(df)
     s = s.withColumns({
-        "_year": F.greatest(F.max("HireYear").over(WHOLE), F.max("TermYear").over(WHOLE)),
-        "_term_year": F.max("TermYear").over(WHOLE),
+        "_year": F.greatest(F.max("HireYear").over(_whole()), F.max("TermYear").over(_whole())),
+        "_term_year": F.max("TermYear").over(_whole()),
     })
     y = F.col("_year")
     t = s.agg(
@@ -356,7 +364,7 @@ def cumulative_active(df: DataFrame) -> DataFrame:
     """
     summary = spell_summary(df)
     hy, ty = F.col("HireYear"), F.col("TermYear")
-    last = F.greatest(F.max(hy).over(WHOLE), F.max(ty).over(WHOLE))
+    last = F.greatest(F.max(hy).over(_whole()), F.max(ty).over(_whole()))
     s = summary.withColumn("_last", last)
     hired = s.where(F.col("active_exact") & hy.isNotNull()).select(
         F.explode(F.sequence(hy, F.col("_last"))).alias("year"),
@@ -380,7 +388,7 @@ def roll_by_year(df: DataFrame) -> DataFrame:
     """
     domain = year_domain(df)
     last = domain.select(F.max("year")).scalar()
-    hy, ty = HIRE_YEAR, TERM_YEAR
+    hy, ty = _hire_year(), _term_year()
     spell = F.when(hy.isNotNull() & (ty.isNull() | (ty >= hy)), F.sequence(hy, F.coalesce(ty, last)))
     rolled = df.select("EmpID", F.explode(spell).alias("year"))
     return rolled.join(F.broadcast(domain), "year", "left_semi").select("EmpID", F.col("year").cast("int"))

@@ -9,30 +9,35 @@ from rosterlens.functions.dates import period_label
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 from rosterlens.operators.cohorts import active_in, leavers_in
 
-TERM = F.col("DateofTermination")
-REASON = F.coalesce(F.col("TermReason"), F.lit("Unknown"))
+def _term():
+    return F.col("DateofTermination")
+
+
+def _reason():
+    """Termination reason, null read as ``Unknown``."""
+    return F.coalesce(F.col("TermReason"), F.lit("Unknown"))
 
 
 def reason_counts(df: DataFrame, year) -> DataFrame:
     """Termination reasons of the leavers of ``year`` with their counts (present commonest first)."""
-    return leavers_in(df, year).groupBy(REASON.alias("reason")).agg(F.count(F.lit(1)).alias("count"))
+    return leavers_in(df, year).groupBy(_reason().alias("reason")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def reason_counts_by_year(df: DataFrame) -> DataFrame:
     """Reason counts for every termination year."""
     return (
-        df.where(TERM.isNotNull())
-        .groupBy(F.year(TERM).cast("int").alias("year"), REASON.alias("reason"))
+        df.where(_term().isNotNull())
+        .groupBy(F.year(_term()).cast("int").alias("year"), _reason().alias("reason"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
 
 
 def reason_month_matrix(df: DataFrame) -> DataFrame:
     """Leavers per calendar month and reason; empty cells have no row."""
-    month = F.trunc(TERM, "month")
+    month = F.trunc(_term(), "month")
     counts = (
-        df.where(TERM.isNotNull())
-        .groupBy(month.alias("period"), REASON.alias("reason"))
+        df.where(_term().isNotNull())
+        .groupBy(month.alias("period"), _reason().alias("reason"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
     return counts.select("period", period_label("period", "M").alias("label"), "reason", "count")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.csvtext import is_blank, split_fields, strip_bom, strip_line_end
+from rosterlens.functions.csvtext import is_blank, raw_fields, split_fields, strip_bom, strip_line_end, unquote
 from rosterlens.functions.typing import empty_to_null, typed_text
 from rosterlens.schema import HEADER_ALIASES, RECORD_FIELDS
 from rosterlens.sources import sinks
@@ -28,8 +28,13 @@ def _pos(name: str) -> str:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); stored copies of a line are equal."""
-    return lines.dropDuplicates(KEY)
+    """One row per (file_name, line_no).
+
+    Stored rows equal in (file_name, line_no) are copies of one line, so a
+    plain ``distinct`` removes them: it groups on all three columns with a
+    hash aggregate, collapsing copies map-side before the shuffle.
+    """
+    return lines.select("file_name", "line_no", "line").distinct()
 
 
 def header_positions(lines: DataFrame) -> DataFrame:
@@ -54,10 +59,14 @@ def header_positions(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines after the header, with the carriage return dropped."""
+    """Non-blank lines after the header, with the carriage return dropped and split into raw fields.
+
+    Splitting happens before the join with the headers, so each line is
+    matched against the field pattern once.
+    """
     text = strip_line_end(F.col("line"))
     return lines.where((F.col("line_no") > 1) & ~is_blank(text)).select(
-        "file_name", "line_no", "line", text.alias("_text"))
+        "file_name", "line_no", "line", raw_fields(text).alias("_fields"))
 
 
 def parse_with_headers(data: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,11 +75,11 @@ def parse_with_headers(data: DataFrame, headers: DataFrame) -> tuple[DataFrame,
     A line with exactly as many fields as its header gives one record; any
     other line is quarantined with the reason.
     """
-    joined = data.join(headers, "file_name", "inner").withColumn("_fields", split_fields(F.col("_text")))
+    joined = data.join(headers, "file_name", "inner")
     ok = F.size("_fields") == F.col("_n_fields")
     records = joined.where(ok).select(
         "file_name", "line_no",
-        *[typed_text(empty_to_null(F.try_element_at("_fields", F.col(_pos(name)))), dtype).alias(name)
+        *[typed_text(empty_to_null(unquote(F.try_element_at("_fields", F.col(_pos(name))))), dtype).alias(name)
           for name, dtype in RECORD_FIELDS],
     )
     reason = F.format_string("expected %d fields, found %d", F.col("_n_fields"), F.size("_fields"))

@@ -18,7 +18,6 @@ from rosterlens.functions.typing import whole_number
 from rosterlens.schema import HEADER_ALIASES, RECORD_COLUMNS, RECORD_FIELDS
 from rosterlens.sources import sinks
 
-CELL_KEY = ["file_name", "sheet_index", "row_no", "col_no"]
 # Day 0 of the 1900 date system as spreadsheets count it (serial 25569 is 1970-01-01).
 SERIAL_EPOCH = "1899-12-30"
 TEXT_DATE_FORMATS = ("M/d/yyyy",)
@@ -42,7 +41,9 @@ def _cell_value(dtype: T.DataType) -> Column:
 
 def load_workbooks(cells: DataFrame) -> DataFrame:
     """One typed 36-field record per data row (row_no > 1) of sheet 1, plus file_name and row_no."""
-    sheet = cells.where(F.col("sheet_index") == 1).dropDuplicates(CELL_KEY)
+    # Stored copies of a cell are equal, and gathering takes the max per field, so
+    # copies cannot change a record: no de-duplication pass is needed.
+    sheet = cells.where(F.col("sheet_index") == 1)
     field = F.col("value")
     for raw, name in HEADER_ALIASES.items():
         field = F.when(F.col("value") == raw, F.lit(name)).otherwise(field)
@@ -82,7 +83,7 @@ def _cell_sql(name: str, dtype: T.DataType) -> str:
 
 
 LOAD_WORKBOOKS_SQL = """
-WITH sheet AS (SELECT DISTINCT * FROM workbook_cells WHERE sheet_index = 1),
+WITH sheet AS (SELECT * FROM workbook_cells WHERE sheet_index = 1),
 h AS (
   SELECT file_name, col_no, CASE WHEN value = 'Original DS' THEN 'Original_DS' ELSE value END AS field
   FROM sheet WHERE row_no = 1

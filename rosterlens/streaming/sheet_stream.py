@@ -36,7 +36,7 @@ HEADER_SCHEMA = T.StructType(
     + [T.StructField(f"_pos_{name}", T.IntegerType()) for name, _ in RECORD_FIELDS]
 )
 
-PENDING_SCHEMA = T.StructType(list(LINE_SCHEMA.fields) + [T.StructField("_text", T.StringType())])
+PENDING_SCHEMA = T.StructType(list(LINE_SCHEMA.fields) + [T.StructField("_fields", T.ArrayType(T.StringType()))])
 
 RECORD_OUT_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
