@@ -29,7 +29,10 @@ def as_date(value) -> Column:
 
 
 def as_int(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(int(value))
+    """An integer Column from a Column, an int, or None (a null year)."""
+    if isinstance(value, Column):
+        return value
+    return F.lit(None).cast("int") if value is None else F.lit(int(value))
 
 
 def tenure_to_date(hire: Column, term: Column, as_of, days_per_year: float = DAYS_PER_YEAR) -> Column:

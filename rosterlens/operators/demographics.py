@@ -87,12 +87,15 @@ def age_bands_adaptive(df: DataFrame, year, which: str = "active") -> DataFrame:
     """Half-open five-year bands spanning the cohort's own ages (20 to 65 when there are none)."""
     age = age_in_year(F.col("DOB"), year)
     counts = cohort(df, year, which).where(age.isNotNull()).groupBy(
-        (F.floor(age / 5) * 5).cast("int").alias("band_start")).agg(F.count(F.lit(1)).alias("count"))
+        (F.floor(age / 5) * 5).cast("int").alias("band_start")).agg(F.count(F.lit(1)).alias("count")).where(
+        F.col("band_start").isNotNull())
+    # Summing the counts keeps this aggregate identical to the joined one, so the counts are computed once.
     bounds = counts.agg(
         F.coalesce(F.min("band_start"), F.lit(BAND_LOW)).alias("lo"),
         F.coalesce(F.max("band_start"), F.lit(BAND_HIGH)).alias("hi"),
+        F.sum("count").alias("_n"),
     )
-    spine = bounds.select(F.explode(F.sequence("lo", "hi", F.lit(5))).alias("band_start"))
+    spine = bounds.where(F.coalesce(F.col("_n"), F.lit(0)) >= 0).select(F.explode(F.sequence("lo", "hi", F.lit(5))).alias("band_start"))
     return spine.join(counts, "band_start", "left").select(
         "band_start", (F.col("band_start") + 5).alias("band_end"),
         F.coalesce("count", F.lit(0)).cast("long").alias("count"))
@@ -139,12 +142,13 @@ def cohort_demographics(df: DataFrame, year) -> DataFrame:
             for b in BAND_STARTS
         ]).alias("bands"),
     )
+    # No filter on the marital status here, so both branches share one computation of ``cells``.
+    m = F.col("MaritalDesc")
     marital = (
-        cells.where(F.col("MaritalDesc").isNotNull())
-        .groupBy("cohort", "MaritalDesc").agg(F.sum(n).alias("n"))
+        cells.groupBy("cohort", "MaritalDesc").agg(F.sum(n).alias("n"))
         .groupBy("cohort").agg(
-            F.min_by("MaritalDesc", F.struct(-F.col("n"), F.col("MaritalDesc"))).alias("marital"),
-            F.max("n").alias("marital_count"))
+            F.min_by(m, F.when(m.isNotNull(), F.struct(-F.col("n"), m))).alias("marital"),
+            F.max(F.when(m.isNotNull(), F.col("n"))).alias("marital_count"))
     )
     names = df.sparkSession.range(1).select(F.explode(F.array(F.lit("active"), F.lit("leavers"))).alias("cohort"))
     joined = names.join(per_cohort, "cohort", "left").join(marital, "cohort", "left")

@@ -66,14 +66,19 @@ def latest_year(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_year_value(df: DataFrame) -> Column:
-    """The latest event year as a scalar-subquery Column, evaluated once by Spark."""
-    return latest_year(df).select("latest_year").scalar()
+def latest_year_value(df: DataFrame) -> int | None:
+    """The latest event year of ``df`` as a Python int (None without any date).
+
+    One small aggregate job over the two date columns; the result is a single
+    number, so the reports that default to it get a literal year, whose date
+    bounds Catalyst folds and pushes into the Parquet scan.
+    """
+    return latest_year(df).first()["latest_year"]
 
 
-def resolve_year(df: DataFrame, year) -> Column:
-    """``year`` as a Column; None means the latest event year of ``df``."""
-    return latest_year_value(df) if year is None else as_int(year)
+def resolve_year(df: DataFrame, year):
+    """``year`` unchanged, or the latest event year of ``df`` when it is None."""
+    return latest_year_value(df) if year is None else year
 
 
 # ---------------------------------------------------------------- spell summary
@@ -195,34 +200,32 @@ def avg_monthly_pay(df: DataFrame, year=None, null_as_zero: bool = True) -> Data
 def _spell_years(summary: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per-year totals for every year from the first to the last event, gap years included.
 
-    Each summary group is exploded into the years of its spell (hire year to
-    termination year, or to the last event year when still employed); a group
-    terminated before it was hired is on no roll.  Leavers are added at their
-    termination year and hires at their hire year, so ``hires + leavers > 0``
-    marks the event years without a second pass over the data.
+    Each summary group yields one row per year of its spell (hire year to
+    termination year, or to the last event year when still employed; a group
+    terminated before it was hired is on no roll), one row at its hire year and
+    one at its termination year.  All three come from a single ``inline`` over
+    the summary, so the employee table is scanned once; ``hires + leavers > 0``
+    then marks the event years.
     """
-    hy, ty = F.col("HireYear"), F.col("TermYear")
+    hy, ty, n = F.col("HireYear"), F.col("TermYear"), F.col("n")
     last = F.greatest(F.max(hy).over(_whole()), F.max(ty).over(_whole()))
-    spell = F.when(hy.isNotNull() & (ty.isNull() | (ty >= hy)), F.sequence(hy, F.coalesce(ty, F.col("_last"))))
-    rolled = summary.withColumn("_last", last).select("*", F.explode(spell).alias("year"))
-    y = F.col("year")
+    s = summary.withColumn("_last", last)
     zero, none_l, none_d = F.lit(0).cast("long"), F.lit(None).cast("long"), F.lit(None).cast("double")
 
-    def rows(frame: DataFrame, year: Column, on_roll, hires, leavers, active, tenure, pay) -> DataFrame:
-        return frame.select(*by, year.alias("year"), on_roll.alias("on_roll"), hires.alias("hires"),
-                            leavers.alias("leavers"), active.alias("active"),
-                            tenure.alias("tenure_days"), pay.alias("pay_sum"))
+    def row(year, on_roll, hires, leavers, active, tenure, pay):
+        return F.struct(year.cast("int").alias("year"), on_roll.cast("long").alias("on_roll"),
+                        hires.cast("long").alias("hires"), leavers.cast("long").alias("leavers"),
+                        active.cast("long").alias("active"), tenure.cast("long").alias("tenure_days"),
+                        pay.cast("double").alias("pay_sum"))
 
-    n = F.col("n")
-    on_rows = rows(rolled, y, n, zero, zero, F.when(F.col("active_lower"), n).otherwise(zero),
-                   _tenure_days(y), F.col("pay_sum"))
-    leave_rows = rows(summary.where(ty.isNotNull()), ty, zero, zero, n, zero, none_l, none_d)
-    hire_rows = rows(summary.where(hy.isNotNull()), hy, zero, n, zero, zero, none_l, none_d)
-    return (
-        on_rows.unionByName(leave_rows).unionByName(hire_rows)
-        .groupBy(*by, "year")
-        .agg(*[F.sum(c).alias(c) for c in ("on_roll", "hires", "leavers", "active", "tenure_days", "pay_sum")])
-    )
+    spell = F.when(hy.isNotNull() & (ty.isNull() | (ty >= hy)),
+                   F.sequence(hy, F.coalesce(ty, F.col("_last")))).otherwise(F.array().cast("array<int>"))
+    on_roll = F.transform(spell, lambda y: row(y, n, zero, zero, F.when(F.col("active_lower"), n).otherwise(zero),
+                                               _tenure_days(y), F.col("pay_sum")))
+    events = F.array(row(hy, zero, n, zero, zero, none_l, none_d), row(ty, zero, zero, n, zero, none_l, none_d))
+    rows = s.select(*by, F.inline(F.concat(on_roll, events))).where(F.col("year").isNotNull())
+    return rows.groupBy(*by, "year").agg(
+        *[F.sum(c).alias(c) for c in ("on_roll", "hires", "leavers", "active", "tenure_days", "pay_sum")])
 
 
 def _is_event_year() -> Column:
@@ -255,14 +258,17 @@ def department_kpi_trend(df: DataFrame) -> DataFrame:
     """The KPI trend computed separately for each non-null department.
 
     Years are those of the whole table's year domain; a department appears in a
-    year only when it has a record on the roll or leaving then.
+    year only when it has a record on the roll or leaving then.  The summary
+    keeps the null department so that its events still mark event years; a
+    window over the per-(department, year) totals -- aggregated rows, a few per
+    department and year -- spreads that mark across departments.
     """
     by = ("Department",)
-    per_dept = _spell_years(spell_summary(df.where(F.col("Department").isNotNull()), by=by), by=by)
-    kept = per_dept.where((F.col("on_roll") > 0) | (F.col("leavers") > 0))
-    # The whole table's event years: distinct calendar years, bounded by the date range.
-    domain = year_domain(df)
-    return kept.join(F.broadcast(domain), "year", "left_semi").select(_trend_columns(by))
+    per_dept = _spell_years(spell_summary(df, by=by), by=by)
+    event_year = F.max(_is_event_year().cast("int")).over(Window.partitionBy("year")) > 0
+    kept = per_dept.withColumn("_event_year", event_year).where(
+        F.col("_event_year") & F.col("Department").isNotNull() & ((F.col("on_roll") > 0) | (F.col("leavers") > 0)))
+    return kept.select(_trend_columns(by))
 
 
 def _kpi_long(per_year: DataFrame) -> DataFrame:
@@ -360,22 +366,27 @@ def kpi_current(df: DataFrame) -> DataFrame:
 def cumulative_active(df: DataFrame) -> DataFrame:
     """Per event year: records with status exactly ``Active`` hired in that year or earlier.
 
-    Termination dates are ignored, so the series never falls.
+    Termination dates are ignored, so the series never falls.  Hired-by counts
+    and event markers come from one ``inline`` over the spell summary.
     """
-    summary = spell_summary(df)
-    hy, ty = F.col("HireYear"), F.col("TermYear")
+    hy, ty, n = F.col("HireYear"), F.col("TermYear"), F.col("n")
     last = F.greatest(F.max(hy).over(_whole()), F.max(ty).over(_whole()))
-    s = summary.withColumn("_last", last)
-    hired = s.where(F.col("active_exact") & hy.isNotNull()).select(
-        F.explode(F.sequence(hy, F.col("_last"))).alias("year"),
-        F.col("n").alias("active"), F.lit(0).cast("long").alias("events"))
-    events = s.select(F.explode(F.array(hy, ty)).alias("year"),
-                      F.lit(0).cast("long").alias("active"), F.col("n").alias("events"))
+    s = spell_summary(df).withColumn("_last", last)
+    zero = F.lit(0).cast("long")
+
+    def row(year, active, events):
+        return F.struct(year.cast("int").alias("year"), active.cast("long").alias("active"),
+                        events.cast("long").alias("events"))
+
+    counted = F.when(F.col("active_exact") & hy.isNotNull(), F.sequence(hy, F.col("_last"))).otherwise(
+        F.array().cast("array<int>"))
+    hired = F.transform(counted, lambda y: row(y, n, zero))
+    rows = F.concat(hired, F.array(row(hy, zero, n), row(ty, zero, n)))
     return (
-        hired.unionByName(events.where(F.col("year").isNotNull()))
+        s.select(F.inline(rows)).where(F.col("year").isNotNull())
         .groupBy("year").agg(F.sum("active").alias("active"), F.sum("events").alias("events"))
         .where(F.col("events") > 0)
-        .select(F.col("year").cast("int"), F.col("active").cast("long"))
+        .select("year", F.col("active").cast("long"))
     )
 
 
@@ -387,7 +398,7 @@ def roll_by_year(df: DataFrame) -> DataFrame:
     distinct calendar years, so it is bounded by the date range and broadcast.
     """
     domain = year_domain(df)
-    last = domain.select(F.max("year")).scalar()
+    last = F.lit(latest_year_value(df))
     hy, ty = _hire_year(), _term_year()
     spell = F.when(hy.isNotNull() & (ty.isNull() | (ty >= hy)), F.sequence(hy, F.coalesce(ty, last)))
     rolled = df.select("EmpID", F.explode(spell).alias("year"))

@@ -43,13 +43,19 @@ def period_labels(events: DataFrame, grain: str = "M") -> DataFrame:
 def movement_counts(df: DataFrame, grain: str = "M") -> DataFrame:
     """Events per period and metric; periods without events have no row."""
     ev = movement_events(df)
-    return ev.groupBy(period_start("EventDate", grain).alias("period"), "Metric").agg(
+    counts = ev.groupBy(period_start("EventDate", grain).alias("period"), "Metric").agg(
         F.count(F.lit(1)).alias("count"))
+    # Keys are never null; stating it keeps the plan the same wherever the counts are
+    # reused (a join would otherwise add this filter on one side only).
+    return counts.where(F.col("period").isNotNull() & F.col("Metric").isNotNull())
 
 
 def _spine_from_counts(counts: DataFrame, grain: str) -> DataFrame:
-    bounds = counts.agg(F.min("period").alias("first"), F.max("period").alias("last"))
-    return bounds.select(F.explode(period_sequence(F.col("first"), F.col("last"), grain)).alias("period"))
+    # Summing the counts too keeps this branch's aggregate identical to the one it
+    # is joined back to, so Spark computes the counts once and reuses the exchange.
+    bounds = counts.agg(F.min("period").alias("first"), F.max("period").alias("last"), F.sum("count").alias("_n"))
+    return bounds.where(F.col("_n") > 0).select(
+        F.explode(period_sequence(F.col("first"), F.col("last"), grain)).alias("period"))
 
 
 def period_spine(df: DataFrame, grain: str = "M") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import period_label
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
-from rosterlens.operators.cohorts import active_in, leavers_in
+from rosterlens.operators.cohorts import active_condition, left_in_condition, leavers_in
 
 def _term():
     return F.col("DateofTermination")
@@ -57,18 +57,23 @@ def top_reason_per_year(df: DataFrame) -> DataFrame:
     )
 
 
-def _top_value(frame: DataFrame, column: str) -> DataFrame:
-    counts = frame.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
-        F.count(F.lit(1)).alias("count"))
-    order = F.struct(-F.col("count"), F.col("value"))
-    return counts.agg(F.min_by("value", order).alias("value"), F.max("count").alias("count")).where(
-        F.col("value").isNotNull()).select(F.lit(column).alias("column"), "value", "count")
-
-
 def top_category(df: DataFrame, year) -> DataFrame:
-    """Commonest reason among the leavers of ``year`` and commonest marital status of its active staff."""
-    return _top_value(leavers_in(df, year), "TermReason").unionByName(
-        _top_value(active_in(df, year), "MaritalDesc"))
+    """Commonest reason among the leavers of ``year`` and commonest marital status of its active staff.
+
+    Both cohorts come from one scan: each record is tagged with the (column,
+    value) pairs of the cohorts it belongs to, then counted.
+    """
+    tags = F.array(
+        F.when(left_in_condition(year), F.struct(F.lit("TermReason").alias("column"), F.col("TermReason").alias("value"))),
+        F.when(active_condition(year), F.struct(F.lit("MaritalDesc").alias("column"), F.col("MaritalDesc").alias("value"))),
+    )
+    counts = (
+        df.select(F.explode(tags).alias("t")).select("t.column", "t.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
+    )
+    order = F.struct(-F.col("count"), F.col("value"))
+    return counts.groupBy("column").agg(F.min_by("value", order).alias("value"), F.max("count").alias("count"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -183,3 +183,10 @@ def test_kpis_of_a_year_agree_with_trend(edge):
         assert (t.leavers, t.on_roll, t.turnover_rate) == (trend.leavers, trend.on_roll, trend.turnover_rate)
         assert round(kpi.avg_tenure(edge, year).first().avg_tenure, 2) == trend.avg_tenure
         assert round(kpi.avg_monthly_pay(edge, year).first().avg_monthly_pay, 2) == trend.avg_monthly_pay
+
+
+def test_adaptive_bands_without_ages_span_20_to_65(edge):
+    no_ages = edge.where(F.col("DOB").isNull())
+    got = [(r.band_start, r.band_end, r["count"]) for r in
+           demographics.age_bands_adaptive(no_ages, 2017, "active").orderBy("band_start").collect()]
+    assert got == [(b, b + 5, 0) for b in range(20, 70, 5)]
