@@ -34,12 +34,17 @@ STATE_NAMES: dict[str, str] = {
 FILL_VALUES: dict[str, str] = {"TermReason": "Unknown", "ManagerName": "No Manager"}
 
 
+def sql_literal(value) -> str:
+    """A Python string or number as Spark SQL literal text."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
 def literal_map(mapping: Mapping) -> Column:
-    """A literal MapType column built from a Python dict."""
-    parts: list[Column] = []
-    for k, v in mapping.items():
-        parts += [F.lit(k), F.lit(v)]
-    return F.create_map(*parts)
+    """A literal MapType column built from a Python dict, as one SQL expression."""
+    pairs = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in mapping.items())
+    return F.expr(f"map({pairs})")
 
 
 def lookup_or_null(col: Column | str, mapping: Mapping) -> Column:

@@ -49,8 +49,8 @@ def table_profile(df: DataFrame) -> DataFrame:
 def duplicate_count(df: DataFrame) -> DataFrame:
     """Rows equal to another row on every column (null equals null, NaN equals NaN); nothing removed.
 
-    Grouping on all columns aggregates map-side first, so repeats collapse
-    before the shuffle.
+    Exact: grouping on all columns, which aggregates map-side first so that
+    repeats collapse before the shuffle.
     """
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates"))
@@ -179,10 +179,27 @@ def box_stats(df: DataFrame, columns: Sequence[str] = NUMERIC_MEASURES) -> DataF
     )
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct non-null (non-NaN) values of every column (HyperLogLog++)."""
+def _sketch_input(df: DataFrame, name: str) -> Column:
+    """A column in a type the HLL sketch takes (int, long, string): dates as day numbers, doubles as text."""
+    dtype = df.schema[name].dataType
+    value = _present(df, name)
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(value)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return value
+    return value.cast("string")
+
+
+def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct non-null (non-NaN) values of every column.
+
+    One HLL sketch per column (``hll_sketch_agg``, 2^lg_k buckets: about 0.8%
+    relative error at the default), merged across tasks in a single aggregation
+    whose memory does not grow with the data.  Exact for 0 and 1 distinct values.
+    """
     names = df.columns
-    stats = df.agg(*[F.approx_count_distinct(_present(df, c), rsd).alias(f"_d{i}") for i, c in enumerate(names)])
+    stats = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_k)).alias(f"_d{i}")
+                     for i, c in enumerate(names)])
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").alias("approx_distinct"))
                      for i, c in enumerate(names)])
     return stats.select(F.inline(rows))

@@ -22,10 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def conform_records(df: DataFrame) -> DataFrame:
     """Project onto the 36-field record layout with its declared types.
 
-    Casts are no-ops when the stored type already matches, so Parquet column
-    pruning and filter pushdown still reach the scan.
+    Only fields stored with another type are cast, so Parquet column pruning
+    and filter pushdown still reach the scan.
     """
-    return df.select([F.col(name).cast(dtype).alias(name) for name, dtype in RECORD_FIELDS])
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    if all(stored.get(name) == dtype for name, dtype in RECORD_FIELDS):
+        return df.select(*[name for name, _ in RECORD_FIELDS])
+    return df.select([F.col(name) if stored.get(name) == dtype else F.col(name).cast(dtype).alias(name)
+                      for name, dtype in RECORD_FIELDS])
 
 
 def nan_fields_to_null(df: DataFrame) -> DataFrame:

@@ -75,3 +75,36 @@ def test_kpi_trend_agrees_with_single_year_kpis(spark, small_dir):
     for year in sorted(trend)[-3:]:
         t = kpi.turnover_rate(c, year).first()
         assert (t.leavers, t.on_roll, t.turnover_rate) == (trend[year].leavers, trend[year].on_roll, trend[year].turnover_rate)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_approx_distinct_within_ten_percent(spark, request, folder):
+    from rosterlens.operators.profile import approx_distinct_counts
+    raw = read_employee_records(spark, request.getfixturevalue(folder))
+    got = {r.column: r.approx_distinct for r in approx_distinct_counts(raw).collect()}
+    for c in raw.columns:
+        v = F.col(c)
+        if dict(raw.dtypes)[c] == "double":
+            v = F.when(~F.isnan(v), v)
+        exact = raw.select(v.alias("v")).where(F.col("v").isNotNull()).distinct().count()
+        if exact <= 1:
+            assert got[c] == exact, c
+        else:
+            assert abs(got[c] - exact) <= 0.1 * exact, (c, got[c], exact)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_approx_quartiles_within_rank_bound(spark, request, folder):
+    from rosterlens.operators.profile import approx_describe_numeric
+    from rosterlens.schema import NUMERIC_MEASURES
+    c = clean_employees(read_employee_records(spark, request.getfixturevalue(folder)))
+    got = {r.column: r for r in approx_describe_numeric(c).collect()}
+    for name in NUMERIC_MEASURES:
+        v = F.col(name).cast("double")
+        values = sorted(r.v for r in c.select(F.when(~F.isnan(v), v).alias("v")).where("v IS NOT NULL").collect())
+        n = len(values)
+        assert got[name]["count"] == n
+        for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            target = (n - 1) * q
+            ranks = [i for i, x in enumerate(values) if x == got[name][col]]
+            assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n, (name, col)
