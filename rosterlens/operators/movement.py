@@ -63,6 +63,11 @@ def period_spine(df: DataFrame, grain: str = "M") -> DataFrame:
     return _spine_from_counts(movement_counts(df, grain), grain)
 
 
+def period_metric_grid(spine: DataFrame, metrics=METRICS) -> DataFrame:
+    """Every period of the spine paired with every metric, by exploding a literal array (no join)."""
+    return spine.select("period", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("Metric"))
+
+
 def movement_trend(df: DataFrame, grain: str = "M", metric: str | None = None) -> DataFrame:
     """Gap-filled event counts per period and metric.
 
@@ -73,9 +78,7 @@ def movement_trend(df: DataFrame, grain: str = "M", metric: str | None = None) -
     if metric is not None and metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS} or None")
     counts = movement_counts(df, grain)
-    names = [metric] if metric else list(METRICS)
-    grid = _spine_from_counts(counts, grain).select(
-        "period", F.explode(F.array(*[F.lit(m) for m in names])).alias("Metric"))
+    grid = period_metric_grid(_spine_from_counts(counts, grain), [metric] if metric else METRICS)
     return grid.join(counts, ["period", "Metric"], "left").select(
         "period", "Metric", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
