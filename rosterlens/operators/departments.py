@@ -7,7 +7,7 @@ shuffle, so a department holding a large share of rows costs no more than any ot
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.rounding import round_half_even
@@ -58,6 +58,19 @@ def workload_vs_turnover(df: DataFrame) -> DataFrame:
         F.avg("SpecialProjectsCount").alias("avg_workload"), *_turnover_aggs())
 
 
+def manager_headcount(df: DataFrame, year) -> DataFrame:
+    """Active staff of ``year`` per manager (missing managers read ``No Manager``), with their share in percent.
+
+    One manager may lead a large share of all staff; the count aggregates
+    map-side, so that manager's rows never meet in one task.  The share is a
+    window over the aggregated rows, one per manager.
+    """
+    counts = active_in(df, year).groupBy(F.coalesce(F.col("ManagerName"), F.lit("No Manager")).alias("ManagerName")).agg(
+        F.count(F.lit(1)).alias("count"))
+    total = F.sum("count").over(Window.partitionBy())
+    return counts.select("ManagerName", "count", (F.col("count") * F.lit(100.0) / total).alias("percent"))
+
+
 def department_extremes(df: DataFrame, year) -> DataFrame:
     """Departments with the highest and lowest active headcount and project load in ``year``.
 
@@ -120,6 +133,10 @@ SELECT w.Department, w.avg_workload, t.total, t.leavers,
        round_even(CAST(t.leavers AS DOUBLE) * 100 / t.total * 100, 0) / 100 AS turnover_rate
 FROM w JOIN t ON w.Department = t.Department"""
 
+MANAGER_HEADCOUNT_SQL = _ACTIVE_SQL + """
+SELECT ManagerName, count(*) AS count, count(*) * 100.0 / sum(count(*)) OVER () AS percent
+FROM active GROUP BY ManagerName"""
+
 DEPARTMENT_EXTREMES_SQL = _ACTIVE_SQL + """,
 d AS (
   SELECT Department, count(*) AS headcount, CAST(coalesce(sum(SpecialProjectsCount), 0) AS BIGINT) AS projects

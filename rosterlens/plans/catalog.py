@@ -77,6 +77,13 @@ def load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.run_workbooks(spark, cells, sinks.default_output_dir(spark))
 
 
+def all_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main export, the CSV exports and the workbooks as one raw table (not written)."""
+    sheet_records, _ = sheets.load_sheet_exports(records.read_table(spark, data_dir, "sheet_lines"))
+    workbook_records = workbooks.load_workbooks(records.read_table(spark, data_dir, "workbook_cells"))
+    return combine.combine_record_sources(raw_records(spark, data_dir), sheet_records, workbook_records)
+
+
 def combine_record_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet_records, _ = sheets.load_sheet_exports(records.read_table(spark, data_dir, "sheet_lines"))
     workbook_records = workbooks.load_workbooks(records.read_table(spark, data_dir, "workbook_cells"))
@@ -84,6 +91,11 @@ def combine_record_sources(spark: SparkSession, data_dir: str) -> DataFrame:
                                sinks.default_output_dir(spark))
 
 
+def combined_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly KPI trend over the records of all three sources together."""
+    return kpi.kpi_trend(clean.clean_employees(all_source_records(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- years and cohorts
 
 def year_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +302,11 @@ def workload_vs_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return departments.workload_vs_turnover(clean_records(spark, data_dir))
 
 
+def manager_headcount(spark: SparkSession, data_dir: str, year=None) -> DataFrame:
+    c = clean_records(spark, data_dir)
+    return departments.manager_headcount(c, kpi.resolve_year(c, year))
+
+
 def department_extremes(spark: SparkSession, data_dir: str, year=None) -> DataFrame:
     c = clean_records(spark, data_dir)
     return departments.department_extremes(c, kpi.resolve_year(c, year))

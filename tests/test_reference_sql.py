@@ -79,6 +79,7 @@ CASES = {
     "department_turnover": (catalog.department_turnover, departments.DEPARTMENT_TURNOVER_SQL),
     "workload_vs_turnover": (catalog.workload_vs_turnover, departments.WORKLOAD_VS_TURNOVER_SQL),
     "department_extremes": (catalog.department_extremes, departments.DEPARTMENT_EXTREMES_SQL),
+    "manager_headcount": (catalog.manager_headcount, departments.MANAGER_HEADCOUNT_SQL),
     "score_distribution": (catalog.score_distribution, scores.SCORE_DISTRIBUTION_SQL),
     "score_distribution_dense": (catalog.score_distribution_dense, scores.SCORE_DISTRIBUTION_DENSE_SQL),
     "score_summary": (catalog.score_summary, scores.SCORE_SUMMARY_SQL),
@@ -111,3 +112,14 @@ def test_matches_reference_sql(spark, request, folder, name):
     if name in ORDERED:
         keys = ORDERED[name] or list(got.columns)
         assert_same_rows(got[keys], expected[keys], ordered=True)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_combined_kpi_trend_matches_reference_sql_over_all_sources(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    combined = catalog.all_source_records(spark, data_dir).drop("source").toPandas()
+    con = duck_over(data_dir)
+    con.register("all_records", combined)
+    con.execute("CREATE OR REPLACE VIEW employee_records AS SELECT * FROM all_records")
+    expected = con.execute(kpi.KPI_TREND_SQL).fetchdf()
+    assert_same_rows(catalog.combined_kpi_trend(spark, data_dir).toPandas(), expected)
