@@ -13,17 +13,31 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != F.lit(""), text)
 
 
+# Shapes of text that a cast to an integer or a fractional type can accept.  Casting is
+# only attempted on text of that shape: a failed cast costs an exception inside the JVM
+# (about 30 times a successful one), and text of another shape could never cast anyway.
+INTEGER_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
+NUMBER_SHAPE = r"(?i)^\s*[+-]?(nan|inf|infinity|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?)\s*$"
+
+
+def _cast_number(text: Column, dtype: T.DataType) -> Column:
+    shape = INTEGER_SHAPE if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) else NUMBER_SHAPE
+    return F.when(text.rlike(shape), text.try_cast(dtype))
+
+
 def typed_text(text: Column, dtype: T.DataType, date_formats=DEFAULT_DATE_FORMATS) -> Column:
     """Text to ``dtype``: numbers and dates that do not parse become null; strings are kept verbatim."""
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.DateType):
         return parse_date(text, date_formats)
+    if isinstance(dtype, T.NumericType):
+        return _cast_number(text, dtype)
     return text.try_cast(dtype)
 
 
 def whole_number(text: Column, dtype: T.DataType) -> Column:
     """A decimal number's whole part as an integer type: ``3`` and ``3.0`` both give 3."""
-    direct = text.try_cast(dtype)
-    via_double = F.floor(text.try_cast("double")).try_cast(dtype)
+    direct = _cast_number(text, dtype)
+    via_double = F.floor(_cast_number(text, T.DoubleType())).try_cast(dtype)
     return F.coalesce(direct, via_double)
