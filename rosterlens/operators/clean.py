@@ -116,6 +116,7 @@ def clean_employees(raw: DataFrame,
 # The same preparation in DuckDB SQL over the raw ``employee_records`` view; the
 # analysis statements of the other modules start from it.
 
+
 def _sql_case(column: str, mapping: Mapping, otherwise: str) -> str:
     def q(v):
         return "'" + str(v).replace("'", "''") + "'" if isinstance(v, str) else str(v)

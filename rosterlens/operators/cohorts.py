@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.measures import as_int
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 
+
 def _hire():
     return F.col("DateofHire")
 

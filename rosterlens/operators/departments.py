@@ -14,6 +14,7 @@ from rosterlens.functions.rounding import round_half_even
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 from rosterlens.operators.cohorts import active_in
 
+
 def _dept():
     return F.col("Department")
 

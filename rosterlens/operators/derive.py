@@ -9,6 +9,7 @@ from rosterlens.functions.measures import age_in_year as age_expr
 from rosterlens.functions.measures import monthly_pay, tenure_at_year_end as tenure_end_expr, tenure_to_date
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 
+
 def _hire():
     return F.col("DateofHire")
 

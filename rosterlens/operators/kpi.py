@@ -27,6 +27,7 @@ from rosterlens.functions.rounding import round_half_even, safe_ratio
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 from rosterlens.operators.cohorts import status_is_active
 
+
 def _hire_year():
     return F.year("DateofHire")
 
@@ -42,11 +43,13 @@ def _whole():
     """
     return Window.partitionBy()
 
+
 KPI_NAMES = ("active", "leavers", "turnover_rate", "avg_tenure", "avg_monthly_pay")
 
 
 # ---------------------------------------------------------------- years
 
+
 def event_years(df: DataFrame) -> DataFrame:
     """Add HireYear and TermYear: calendar years of the two dates, null stays null."""
     return df.withColumns({"HireYear": _hire_year(), "TermYear": _term_year()})
@@ -83,6 +86,7 @@ def resolve_year(df: DataFrame, year):
 
 # ---------------------------------------------------------------- spell summary
 
+
 def spell_summary(df: DataFrame, by: tuple[str, ...] = (), hours: int = HOURS_PER_MONTH) -> DataFrame:
     """Records grouped by ``by``, hire year, termination year and status flags.
 
@@ -197,6 +201,7 @@ def avg_monthly_pay(df: DataFrame, year=None, null_as_zero: bool = True) -> Data
 
 # ---------------------------------------------------------------- all years
 
+
 def _spell_years(summary: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per-year totals for every year from the first to the last event, gap years included.
 

@@ -208,6 +208,7 @@ def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Generated from the record layout so that each column is stated once.
 
+
 def _q(name: str) -> str:
     return '"' + name + '"'
 

@@ -9,6 +9,7 @@ from rosterlens.functions.dates import period_label
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 from rosterlens.operators.cohorts import active_condition, left_in_condition, leavers_in
 
+
 def _term():
     return F.col("DateofTermination")
 

@@ -37,6 +37,7 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- preparation
 
+
 def clean_employee_records(spark: SparkSession, data_dir: str, csv_copy: bool = False) -> DataFrame:
     """Clean the main export and save it as Parquet (optionally also as CSV); returns the saved table."""
     out = sinks.default_output_dir(spark)
@@ -67,6 +68,7 @@ def score_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sources
 
+
 def load_sheet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = records.read_table(spark, data_dir, "sheet_lines")
     return sheets.run_sheet_exports(spark, lines, sinks.default_output_dir(spark))
@@ -98,6 +100,7 @@ def combined_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- years and cohorts
 
+
 def year_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.year_domain(raw_records(spark, data_dir))
 
@@ -136,6 +139,7 @@ def ever_left_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- KPIs
 
+
 def active_headcount(spark: SparkSession, data_dir: str, year=None) -> DataFrame:
     return kpi.active_headcount(clean_records(spark, data_dir), year)
 
@@ -182,6 +186,7 @@ def cumulative_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- movement
 
+
 def movement_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.movement_events(clean_records(spark, data_dir))
 
@@ -216,6 +221,7 @@ def peak_periods(spark: SparkSession, data_dir: str, grain: str = "M") -> DataFr
 
 # ---------------------------------------------------------------- profiling
 
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_profile(raw_records(spark, data_dir))
 
@@ -258,6 +264,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 # ---------------------------------------------------------------- reasons and departments
 
+
 def reason_counts(spark: SparkSession, data_dir: str, year=None) -> DataFrame:
     c = clean_records(spark, data_dir)
     return reasons.reason_counts(c, kpi.resolve_year(c, year))
@@ -314,6 +321,7 @@ def department_extremes(spark: SparkSession, data_dir: str, year=None) -> DataFr
 
 # ---------------------------------------------------------------- scores and demographics
 
+
 def score_distribution(spark: SparkSession, data_dir: str, year=None) -> DataFrame:
     c = clean_records(spark, data_dir)
     return scores.score_distribution(c, kpi.resolve_year(c, year))
@@ -372,6 +380,7 @@ def cohort_demographics(spark: SparkSession, data_dir: str, year=None) -> DataFr
 
 # ---------------------------------------------------------------- directory
 
+
 def employee_directory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return directory.employee_directory(clean_records(spark, data_dir), **options)
 

@@ -113,6 +113,7 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 # ---------------------------------------------------------------- micro-batch output
 
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

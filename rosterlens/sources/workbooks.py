@@ -66,6 +66,7 @@ def run_workbooks(spark: SparkSession, cells: DataFrame, output_dir: str) -> Dat
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+
 def _cell_sql(name: str, dtype: T.DataType) -> str:
     text = "CASE WHEN cell_type <> 'e' AND value <> '' THEN value END"
     if isinstance(dtype, T.StringType):

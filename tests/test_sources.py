@@ -11,7 +11,6 @@ import tempfile
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlens.schema import RECORD_COLUMNS, RECORD_FIELDS, RECORD_TYPES
