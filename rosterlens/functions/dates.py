@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterlens.functions.recode import sql_literal
+
 # Accepted text date formats, tried in order: ISO first, then US month/day/year.
 DEFAULT_DATE_FORMATS: tuple[str, ...] = ("yyyy-MM-dd", "M/d/yyyy")
 
@@ -41,6 +43,16 @@ def parse_date(col: Column | str, formats: Sequence[str] = DEFAULT_DATE_FORMATS)
     return F.coalesce(*attempts)
 
 
+def parse_date_sql(text: str, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> str:
+    """``parse_date`` as Spark SQL text over the SQL expression ``text``."""
+    attempts = []
+    for fmt in formats:
+        attempt = f"try_to_date(({text}), {sql_literal(fmt)})"
+        shape = _FORMAT_SHAPES.get(fmt)
+        attempts.append(f"CASE WHEN ({text}) RLIKE {sql_literal(shape)} THEN {attempt} END" if shape else attempt)
+    return attempts[0] if len(attempts) == 1 else f"coalesce({', '.join(attempts)})"
+
+
 def period_start(col: Column | str, grain: str) -> Column:
     """First day of the calendar month, quarter or year holding the date."""
     c = F.col(col) if isinstance(col, str) else col

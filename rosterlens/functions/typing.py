@@ -1,4 +1,9 @@
-"""Typing text values into the record layout without failing on dirty input."""
+"""Typing text values into the record layout without failing on dirty input.
+
+The builders return Spark SQL expression text: a loader types 36 fields at
+once, and one ``selectExpr``/``expr`` call per field is far cheaper to plan
+than composing each field from dozens of Column calls.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterlens.functions.dates import DEFAULT_DATE_FORMATS, parse_date
-
-
-def empty_to_null(text: Column) -> Column:
-    return F.when(text != F.lit(""), text)
-
+from rosterlens.functions.dates import DEFAULT_DATE_FORMATS, parse_date_sql
+from rosterlens.functions.recode import sql_literal
 
 # Shapes of text that a cast to an integer or a fractional type can accept.  Casting is
 # only attempted on text of that shape: a failed cast costs an exception inside the JVM
@@ -19,25 +20,31 @@ def empty_to_null(text: Column) -> Column:
 INTEGER_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
 NUMBER_SHAPE = r"(?i)^\s*[+-]?(nan|inf|infinity|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?)\s*$"
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
-def _cast_number(text: Column, dtype: T.DataType) -> Column:
-    shape = INTEGER_SHAPE if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) else NUMBER_SHAPE
-    return F.when(text.rlike(shape), text.try_cast(dtype))
 
+def cast_number_sql(text: str, dtype: T.DataType) -> str:
+    """SQL casting ``text`` to a numeric type, null unless it has a number's shape."""
+    shape = INTEGER_SHAPE if isinstance(dtype, _INTEGRAL) else NUMBER_SHAPE
+    return f"CASE WHEN ({text}) RLIKE {sql_literal(shape)} THEN try_cast(({text}) AS {dtype.simpleString()}) END"
 
-def typed_text(text: Column, dtype: T.DataType, date_formats=DEFAULT_DATE_FORMATS) -> Column:
-    """Text to ``dtype``: numbers and dates that do not parse become null; strings are kept verbatim."""
+
+def typed_sql(text: str, dtype: T.DataType, date_formats=DEFAULT_DATE_FORMATS) -> str:
+    """SQL typing ``text`` as ``dtype``: numbers and dates that do not parse are null; strings verbatim."""
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.DateType):
-        return parse_date(text, date_formats)
+        return parse_date_sql(text, date_formats)
     if isinstance(dtype, T.NumericType):
-        return _cast_number(text, dtype)
-    return text.try_cast(dtype)
+        return cast_number_sql(text, dtype)
+    return f"try_cast(({text}) AS {dtype.simpleString()})"
+
+
+def whole_number_sql(text: str, dtype: T.DataType) -> str:
+    """SQL for a decimal number's whole part as an integer type: ``3`` and ``3.0`` both give 3."""
+    via_double = f"try_cast(floor({cast_number_sql(text, T.DoubleType())}) AS {dtype.simpleString()})"
+    return f"coalesce({cast_number_sql(text, dtype)}, {via_double})"
 
 
-def whole_number(text: Column, dtype: T.DataType) -> Column:
-    """A decimal number's whole part as an integer type: ``3`` and ``3.0`` both give 3."""
-    direct = _cast_number(text, dtype)
-    via_double = F.floor(_cast_number(text, T.DoubleType())).try_cast(dtype)
-    return F.coalesce(direct, via_double)
+def empty_to_null(text: Column) -> Column:
+    return F.when(text != F.lit(""), text)

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.csvtext import is_blank, raw_fields, split_fields, strip_bom, strip_line_end, unquote
-from rosterlens.functions.typing import empty_to_null, typed_text
+from rosterlens.functions.csvtext import is_blank, raw_fields, split_fields, strip_bom, strip_line_end, unquote_sql
+from rosterlens.functions.typing import typed_sql
 from rosterlens.schema import HEADER_ALIASES, RECORD_FIELDS
 from rosterlens.sources import sinks
 
@@ -69,6 +69,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", raw_fields(text).alias("_fields"))
 
 
+def _field_text_sql(name: str) -> str:
+    """SQL for the unquoted text of record field ``name`` in a split line; empty text is null."""
+    return f"nullif({unquote_sql(f'try_element_at(_fields, {_pos(name)})')}, '')"
+
+
 def parse_with_headers(data: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed records and quarantined lines for data lines whose header is known.
 
@@ -77,10 +82,9 @@ def parse_with_headers(data: DataFrame, headers: DataFrame) -> tuple[DataFrame,
     """
     joined = data.join(headers, "file_name", "inner")
     ok = F.size("_fields") == F.col("_n_fields")
-    records = joined.where(ok).select(
+    records = joined.where(ok).selectExpr(
         "file_name", "line_no",
-        *[typed_text(empty_to_null(unquote(F.try_element_at("_fields", F.col(_pos(name))))), dtype).alias(name)
-          for name, dtype in RECORD_FIELDS],
+        *[f"{typed_sql(_field_text_sql(name), dtype)} AS `{name}`" for name, dtype in RECORD_FIELDS],
     )
     reason = F.format_string("expected %d fields, found %d", F.col("_n_fields"), F.size("_fields"))
     bad = joined.where(~ok).select("file_name", "line_no", "line", reason.alias("reason"))

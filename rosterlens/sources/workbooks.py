@@ -9,12 +9,12 @@ typed fields; a group holds one spreadsheet row, never a whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterlens.functions.dates import parse_date
-from rosterlens.functions.typing import whole_number
+from rosterlens.functions.dates import parse_date_sql
+from rosterlens.functions.typing import cast_number_sql, whole_number_sql
 from rosterlens.schema import HEADER_ALIASES, RECORD_COLUMNS, RECORD_FIELDS
 from rosterlens.sources import sinks
 
@@ -23,20 +23,18 @@ SERIAL_EPOCH = "1899-12-30"
 TEXT_DATE_FORMATS = ("M/d/yyyy",)
 
 
-def _cell_value(dtype: T.DataType) -> Column:
-    """A cell as ``dtype``: missing, empty text and error cells are null."""
-    kind, value = F.col("cell_type"), F.col("value")
-    text = F.when((kind != "e") & (value != ""), value)
-    is_number = kind == "n"
+def _cell_value_sql(dtype: T.DataType) -> str:
+    """SQL for a cell as ``dtype``: missing, empty text and error cells are null."""
+    text = "CASE WHEN cell_type <> 'e' AND value <> '' THEN value END"
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.DateType):
-        serial = F.floor(text.try_cast("double")).try_cast("int")
-        from_serial = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial)
-        return F.when(is_number, from_serial).otherwise(parse_date(text, TEXT_DATE_FORMATS))
+        serial = f"try_cast(floor({cast_number_sql(text, T.DoubleType())}) AS INT)"
+        return (f"CASE WHEN cell_type = 'n' THEN date_add(DATE '{SERIAL_EPOCH}', {serial}) "
+                f"ELSE {parse_date_sql(text, TEXT_DATE_FORMATS)} END")
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return whole_number(text, dtype)
-    return text.try_cast(dtype)
+        return whole_number_sql(text, dtype)
+    return cast_number_sql(text, dtype)
 
 
 def load_workbooks(cells: DataFrame) -> DataFrame:
@@ -53,7 +51,7 @@ def load_workbooks(cells: DataFrame) -> DataFrame:
     # Left join: a row counts even when its cells sit only under unknown headers.
     named = data.join(header, ["file_name", "col_no"], "left")
     gathered = named.groupBy("file_name", "row_no").agg(*[
-        F.max(F.when(F.col("_field") == name, _cell_value(dtype))).alias(name)
+        F.expr(f"max(CASE WHEN _field = '{name}' THEN {_cell_value_sql(dtype)} END)").alias(name)
         for name, dtype in RECORD_FIELDS
     ])
     return gathered.select("file_name", F.col("row_no").cast("int"), *RECORD_COLUMNS)
