@@ -112,7 +112,7 @@ def clean_employees(raw: DataFrame,
     return raw.select([recoded.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # The same preparation in DuckDB SQL over the raw ``employee_records`` view; the
 # analysis statements of the other modules start from it.
 

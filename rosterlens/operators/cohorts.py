@@ -103,7 +103,7 @@ def member_columns(df: DataFrame, *extra: str) -> DataFrame:
     return df.select("EmpID", "DateofHire", "DateofTermination", "EmploymentStatus", *extra)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, latest event year)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (latest event year)
 
 _MEMBERS_SQL = WITH_CLEAN_SQL + f"""
 SELECT EmpID, DateofHire, DateofTermination, EmploymentStatus{{extra}} FROM clean, (SELECT {LATEST_YEAR_SQL} AS y) t

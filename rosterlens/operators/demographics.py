@@ -167,7 +167,7 @@ def cohort_demographics(df: DataFrame, year) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, active cohort of the latest year)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (active cohort of the latest year)
 
 _COHORT_SQL = WITH_CLEAN_SQL + f""",
 y AS (SELECT {LATEST_YEAR_SQL} AS y),

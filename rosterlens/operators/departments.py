@@ -96,7 +96,7 @@ def department_extremes(df: DataFrame, year) -> DataFrame:
         "measure", "extreme", "Department", F.col("value").cast("long"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _ACTIVE_SQL = WITH_CLEAN_SQL + f""",
 active AS (

@@ -39,7 +39,7 @@ def age_in_year(df: DataFrame, year) -> DataFrame:
     return df.select("EmpID", age_expr(F.col("DOB"), year).alias("Age"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 DERIVE_EMPLOYEE_MEASURES_SQL = WITH_CLEAN_SQL + """
 SELECT EmpID, DateofHire, DateofTermination, PayRate,

@@ -119,7 +119,7 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
     return df.select(cols).orderBy(*[F.col(c).asc_nulls_first() for c in keys]).limit(n)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, default arguments)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (default arguments)
 
 EMPLOYEE_DIRECTORY_SQL = WITH_CLEAN_SQL + """
 SELECT EmpID, Employee_Name, Position, Department, EmploymentStatus,

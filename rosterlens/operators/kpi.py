@@ -410,7 +410,7 @@ def roll_by_year(df: DataFrame) -> DataFrame:
     return rolled.join(F.broadcast(domain), "year", "left_semi").select("EmpID", F.col("year").cast("int"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # Plain row-by-year statements in DuckDB SQL, written independently of the
 # spell-summary plan above, used to test it.
 

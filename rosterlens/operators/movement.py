@@ -113,7 +113,7 @@ def peak_periods(df: DataFrame, grain: str = "M") -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, monthly grain)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (monthly grain)
 
 
 _EVENTS_SQL = WITH_CLEAN_SQL + """,

@@ -205,7 +205,7 @@ def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
     return stats.select(F.inline(rows))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # Generated from the record layout so that each column is stated once.
 
 

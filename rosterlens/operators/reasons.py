@@ -77,7 +77,7 @@ def top_category(df: DataFrame, year) -> DataFrame:
     return counts.groupBy("column").agg(F.min_by("value", order).alias("value"), F.max("count").alias("count"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 REASON_COUNTS_SQL = WITH_CLEAN_SQL + f"""
 SELECT TermReason AS reason, count(*) AS count FROM clean

@@ -75,7 +75,7 @@ def score_summary(df: DataFrame, year) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _SCORES_SQL = WITH_CLEAN_SQL + f""",
 active AS (

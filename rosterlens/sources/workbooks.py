@@ -62,7 +62,7 @@ def run_workbooks(spark: SparkSession, cells: DataFrame, output_dir: str) -> Dat
     return sinks.write_table(load_workbooks(cells), f"{output_dir}/workbook_records")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 
 def _cell_sql(name: str, dtype: T.DataType) -> str:

@@ -103,7 +103,7 @@ ORDERED = {"employee_directory": ["EmpID"], "preview_rows": None}
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_duckdb_statement(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     job, sql = CASES[name]
     got = job(spark, data_dir).toPandas()
@@ -115,7 +115,7 @@ def test_matches_reference_sql(spark, request, folder, name):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_combined_kpi_trend_matches_reference_sql_over_all_sources(spark, request, folder):
+def test_combined_kpi_trend_matches_duckdb_over_all_sources(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     combined = catalog.all_source_records(spark, data_dir).drop("source").toPandas()
     con = duck_over(data_dir)
