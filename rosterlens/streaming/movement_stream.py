@@ -21,7 +21,7 @@ from rosterlens.operators.clean import clean_employees
 from rosterlens.operators.movement import movement_events
 from rosterlens.schema import RECORD_SCHEMA
 from rosterlens.sources import sinks
-from rosterlens.streaming.source import source_key, stream_table
+from rosterlens.streaming.source import stream_folder, stream_table
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("period", T.DateType()),
@@ -65,7 +65,7 @@ def start_movement_counts(spark: SparkSession, records: DataFrame, base_dir: str
 def stream_movement_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Process every record file available now, then return the current monthly counts."""
     out = output_dir or sinks.default_output_dir(spark)
-    base = f"{out}/streams/movement_counts/{source_key(data_dir)}"
+    base = stream_folder(out, "movement_counts", data_dir)
     records = stream_table(spark, data_dir, "employee_records", RECORD_SCHEMA)
     query = start_movement_counts(spark, records, base)
     query.awaitTermination()

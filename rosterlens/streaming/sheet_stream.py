@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from rosterlens.schema import RECORD_FIELDS
 from rosterlens.sources import sinks
 from rosterlens.sources.sheets import KEY, data_lines, header_positions, parse_with_headers
-from rosterlens.streaming.source import source_key, stream_table
+from rosterlens.streaming.source import stream_folder, stream_table
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -97,7 +97,7 @@ def quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_sheet_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest every line file available now and return the records written so far."""
     out = output_dir or sinks.default_output_dir(spark)
-    base = f"{out}/streams/sheet_ingest/{source_key(data_dir)}"
+    base = stream_folder(out, "sheet_ingest", data_dir)
     lines = stream_table(spark, data_dir, "sheet_lines", LINE_SCHEMA)
     start_sheet_ingest(spark, lines, base).awaitTermination()
     return ingested_records(spark, base).select(*INGEST_COLUMNS)

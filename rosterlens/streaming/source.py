@@ -23,6 +23,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_pe
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
+# Version of the streaming jobs' stored layout (state schema and output tables).  It is
+# part of every stream's folder, so a job whose plan changes starts from a fresh
+# checkpoint instead of failing on an incompatible one.
+LAYOUT_VERSION = 1
+
+
+def stream_folder(output_dir: str, job: str, data_dir: str) -> str:
+    """Where one streaming job keeps its checkpoint and outputs for one source folder."""
+    return f"{output_dir}/streams/v{LAYOUT_VERSION}/{job}/{source_key(data_dir)}"
+
+
 def source_key(path: str) -> str:
     """A short stable name for a source folder, to keep each source's progress apart."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
