@@ -2,8 +2,10 @@
 
 Each run cleans the records once and saves the clean table; every analysis
 then reads that saved Parquet copy (column-pruned, lineage cut) instead of
-re-deriving it.  Each output goes to its own folder under a fresh run folder,
-and the run returns a manifest of what it wrote, read back from the outputs.
+re-deriving it.  Each output goes to its own folder under a fresh run folder.
+The manifest of what was written is saved last, so a run that stopped
+half-way has none: ``latest_complete_run`` only ever returns finished runs,
+and a rerun simply writes a new run folder.
 """
 
 from __future__ import annotations
@@ -26,17 +28,30 @@ from rosterlens.sources import sinks
 from rosterlens.sources.records import read_employee_records
 
 
+MANIFEST = "manifest"
+
+
 def _write_all(spark: SparkSession, run_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
-    manifest = []
+    entries = []
     for name, df in tables.items():
         path = f"{run_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        manifest.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        entries.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "rows", F.lit(path).alias("path")))
-    out = manifest[0]
-    for m in manifest[1:]:
-        out = out.unionByName(m)
-    return out
+    manifest = entries[0]
+    for entry in entries[1:]:
+        manifest = manifest.unionByName(entry)
+    # Written last: its commit marks the whole run as complete.
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{MANIFEST}")
+    return spark.read.parquet(f"{run_dir}/{MANIFEST}")
+
+
+def latest_complete_run(spark: SparkSession, runs_dir: str) -> DataFrame:
+    """The manifest of the newest run under ``runs_dir`` (``<output>/notebook`` or ``<output>/dashboard``) that finished."""
+    finished = sinks.committed_children(spark, runs_dir, "run=", marker=f"{MANIFEST}/{sinks.SUCCESS}")
+    if not finished:
+        raise FileNotFoundError(f"no finished run under {runs_dir}")
+    return spark.read.parquet(f"{finished[-1]}/{MANIFEST}")
 
 
 def _saved_clean(spark: SparkSession, raw: DataFrame, run_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Sub-folders of ``folder`` named ``prefix...`` that hold a ``_SUCCESS`` marker, sorted by name."""
+def committed_children(spark: SparkSession, folder: str, prefix: str, marker: str = SUCCESS) -> list[str]:
+    """Sub-folders of ``folder`` named ``prefix...`` that hold ``marker`` (by default ``_SUCCESS``), sorted by name."""
     fs, hpath, jvm = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
@@ -60,7 +60,7 @@ def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[st
     for status in fs.listStatus(hpath):
         p = status.getPath()
         if status.isDirectory() and p.getName().startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(p, SUCCESS)):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(p, marker)):
                 names.append(p.toString())
     return sorted(names)
 

@@ -34,3 +34,14 @@ def test_dashboard_run(spark, small_dir):
         assert_same_rows(spark.read.parquet(path).toPandas(), expected)
     rows, _ = written["employee_directory"]
     assert rows == catalog.directory_count(spark, small_dir).first()["count"]
+
+
+def test_only_finished_runs_are_read(spark, small_dir):
+    import os
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    manifest = runs.dashboard_summary_run(spark, small_dir, output_dir=out)
+    # A run that stopped half-way: a table written, no manifest.
+    os.makedirs(f"{out}/dashboard/run=99999999T999999999-stopped/kpi_scorecard")
+    latest = runs.latest_complete_run(spark, f"{out}/dashboard")
+    assert sorted(r.table for r in latest.collect()) == sorted(r.table for r in manifest.collect())
