@@ -46,3 +46,22 @@ def test_select_helpers(raw):
     assert select_columns(raw, drop=["Zip"]).columns == [c for c in raw.columns if c != "Zip"]
     numeric = select_by_type(clean_employees(raw), "numeric", exclude=["EmpID"]).columns
     assert numeric == ["PayRate", "PerformanceScore", "EngagementSurvey", "EmpSatisfaction", "SpecialProjectsCount"]
+
+
+def test_individual_steps_match_the_whole_preparation(raw):
+    from rosterlens.operators.clean import (
+        encode_performance, expand_state, fill_defaults, recode_sex, reorder_names,
+    )
+
+    stepwise = expand_state(encode_performance(reorder_names(recode_sex(fill_defaults(raw)))))
+    cols = ["Employee_Name", "Sex", "State", "PerformanceScore", "TermReason", "ManagerName"]
+    assert [tuple(r) for r in stepwise.select(cols).collect()] == [tuple(r) for r in clean_employees(raw).select(cols).collect()]
+
+
+def test_parse_dates_accepts_iso_then_us(spark):
+    from rosterlens.operators.clean import parse_dates
+
+    # Made-up date texts for the test, including impossible and placeholder ones.
+    texts = [("2019-01-05",), ("1/5/2019",), ("12/31/2020",), ("2019-13-40",), ("00/00/0000",), ("N/A",), (None,)]
+    got = [r.d for r in parse_dates(spark.createDataFrame(texts, "d string"), ["d"]).collect()]
+    assert [str(v) if v else None for v in got] == ["2019-01-05", "2019-01-05", "2020-12-31", None, None, None, None]

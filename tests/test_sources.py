@@ -236,3 +236,14 @@ def test_csv_copy_keeps_blanks(spark):
     df = spark.createDataFrame([(" lead", "trail ", 1)], "a string, b string, n int")
     back = sinks.write_table(df, root, fmt="csv")
     assert tuple(back.first()) == (" lead", "trail ", 1)
+
+
+def test_read_csv_with_schema_and_inferred(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    # Made-up rows for the test: a quoted comma, a doubled quote and blanks kept at both ends.
+    df = spark.createDataFrame([("Reed, Ana", 3, 21.5), (' Said "Jo" ', 4, None)], "name string, n int, pay double")
+    run = sinks.write_csv_run(df, root)
+    typed = sinks.read_csv(spark, run, schema=df.schema)
+    assert sorted(tuple(r) for r in typed.collect()) == sorted(tuple(r) for r in df.collect())
+    inferred = sinks.read_csv(spark, run)
+    assert dict(inferred.dtypes) == {"name": "string", "n": "int", "pay": "double"}
