@@ -29,13 +29,6 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def unquote_sql(field: str) -> str:
-    """``unquote`` as Spark SQL text over the SQL expression ``field``."""
-    f = f"({field})"
-    return (f"CASE WHEN startswith({f}, '\"') AND endswith({f}, '\"') AND length({f}) >= 2 "
-            f"THEN replace(substring({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END")
-
-
 def raw_fields(line: Column) -> Column:
     """CSV fields of a line as written (still quoted); an empty field is an empty string."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)

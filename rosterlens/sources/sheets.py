@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.csvtext import is_blank, raw_fields, split_fields, strip_bom, strip_line_end, unquote_sql
+from rosterlens.functions.csvtext import is_blank, split_fields, strip_bom, strip_line_end
 from rosterlens.functions.typing import typed_sql
 from rosterlens.schema import HEADER_ALIASES, RECORD_FIELDS
 from rosterlens.sources import sinks
@@ -59,19 +59,21 @@ def header_positions(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines after the header, with the carriage return dropped and split into raw fields.
+    """Non-blank lines after the header, with the carriage return dropped and split into unquoted fields.
 
-    Splitting happens before the join with the headers, so each line is
-    matched against the field pattern once.
+    Splitting and unquoting happen once per line, before the join with the
+    headers; each record field is then a small expression over one array
+    element, which keeps the generated code of the parsing stage compact
+    enough to compile (36 fields unquoted in place overflowed it).
     """
     text = strip_line_end(F.col("line"))
     return lines.where((F.col("line_no") > 1) & ~is_blank(text)).select(
-        "file_name", "line_no", "line", raw_fields(text).alias("_fields"))
+        "file_name", "line_no", "line", split_fields(text).alias("_fields"))
 
 
 def _field_text_sql(name: str) -> str:
-    """SQL for the unquoted text of record field ``name`` in a split line; empty text is null."""
-    return f"nullif({unquote_sql(f'try_element_at(_fields, {_pos(name)})')}, '')"
+    """SQL for the text of record field ``name`` in a split line; empty text is null."""
+    return f"nullif(try_element_at(_fields, {_pos(name)}), '')"
 
 
 def parse_with_headers(data: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:

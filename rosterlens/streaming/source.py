@@ -26,7 +26,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_pe
 # Version of the streaming jobs' stored layout (state schema and output tables).  It is
 # part of every stream's folder, so a job whose plan changes starts from a fresh
 # checkpoint instead of failing on an incompatible one.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def stream_folder(output_dir: str, job: str, data_dir: str) -> str:
