@@ -108,3 +108,22 @@ def test_approx_quartiles_within_rank_bound(spark, request, folder):
             target = (n - 1) * q
             ranks = [i for i, x in enumerate(values) if x == got[name][col]]
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n, (name, col)
+
+
+@pytest.mark.parametrize("name", ["load_sheet_exports", "load_workbooks", "combined_kpi_trend", "table_profile",
+                                  "missing_profile", "describe_numeric", "cohort_demographics", "employee_directory"])
+def test_generated_code_compiles(spark, small_dir, name):
+    """With fallback off, a stage whose generated code fails to compile raises instead of running interpreted."""
+    previous = spark.conf.get("spark.sql.codegen.fallback")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        if name == "load_sheet_exports":
+            from rosterlens.sources.records import read_table
+            from rosterlens.sources.sheets import load_sheet_exports
+            records, bad = load_sheet_exports(read_table(spark, small_dir, "sheet_lines"))
+            records.write.format("noop").mode("overwrite").save()
+            bad.write.format("noop").mode("overwrite").save()
+        else:
+            getattr(catalog, name)(spark, small_dir).write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.set("spark.sql.codegen.fallback", previous)
