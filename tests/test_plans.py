@@ -127,3 +127,16 @@ def test_generated_code_compiles(spark, small_dir, name):
             getattr(catalog, name)(spark, small_dir).write.format("noop").mode("overwrite").save()
     finally:
         spark.conf.set("spark.sql.codegen.fallback", previous)
+
+
+@pytest.mark.parametrize("name", ["manager_headcount", "department_headcount", "department_turnover",
+                                  "workload_vs_turnover", "reason_counts", "marital_distribution",
+                                  "score_distribution", "kpi_trend", "department_kpi_trend"])
+def test_skewed_keys_aggregate_before_the_shuffle(spark, small_dir, name):
+    """Every hash shuffle of these reports carries partial aggregates, never raw rows of a hot key."""
+    plan = _plan(getattr(catalog, name)(spark, small_dir))
+    lines = plan.split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = "\n".join(lines[i + 1:i + 3])
+            assert "HashAggregate" in below and "partial_" in below, (name, line, below)
