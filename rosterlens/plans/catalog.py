@@ -87,10 +87,8 @@ def all_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_record_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    sheet_records, _ = sheets.load_sheet_exports(records.read_table(spark, data_dir, "sheet_lines"))
-    workbook_records = workbooks.load_workbooks(records.read_table(spark, data_dir, "workbook_cells"))
-    return combine.run_combine(spark, raw_records(spark, data_dir), sheet_records, workbook_records,
-                               sinks.default_output_dir(spark))
+    """Write the combined raw table of all three sources; returns it read back."""
+    return sinks.write_table(all_source_records(spark, data_dir), f"{sinks.default_output_dir(spark)}/combined_records")
 
 
 def combined_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
