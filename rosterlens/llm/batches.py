@@ -18,7 +18,7 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
     "array<bigint>": pa.list_(pa.int64()),
 }
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def slices(texts: Sequence[str], max_chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:

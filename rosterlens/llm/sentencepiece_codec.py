@@ -43,7 +43,7 @@ def word_table(path: str) -> ChunkTable:
         for word, ids in zip(words, model.encode(words, num_threads=1)):
             yield np.array(ids if word else [model.piece_to_id(MARKER)], dtype="<u4").tobytes()
 
-    return ChunkTable(segment)
+    return ChunkTable(segment, max_chunks=400_000)
 
 
 def marked_words(text: str) -> list[str]:

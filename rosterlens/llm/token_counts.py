@@ -33,11 +33,10 @@ WORD = regex.compile(
 )
 
 
-def byte_letters() -> list[str]:
-    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from 256 on."""
+def byte_letters() -> dict[int, int]:
+    """What byte-level vocabularies write for bytes that aren't printable: the code points from 256 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(b if b in shown else next(spare)) for b in range(256)]
+    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
 
 
 class PrefixCounter:
@@ -53,7 +52,9 @@ class PrefixCounter:
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.split_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.letters = byte_letters()
-        self.joint: dict[tuple[str, str], bool] = {}
+        self.made = {a + b: (i, (a, b)) for (a, b), i in self.rank.items()}
+        self.whole = {t for t in self.tokens if self.merge(t) == [t]}
+        self.words = ChunkTable(lambda words: map(self.count_word, words), max_chunks=500_000)
 
     def merge(self, letters: str) -> list[str]:
         """Plain byte-pair merging: the pair of lowest rank first, the leftmost of equals."""
@@ -66,25 +67,33 @@ class PrefixCounter:
         return parts
 
     def stays_apart(self, before: str, token: str) -> bool:
-        """Whether merging leaves these two tokens as they are when one follows the other."""
-        key = (before, token)
-        if (known := self.joint.get(key)) is None:
-            if len(self.joint) > 2_000_000:
-                self.joint.clear()
-            known = self.joint[key] = self.merge(before + token) == ([before, token] if before else [token])
-        return known
-
-    def word_counts(self, word: str) -> list[int]:
+        """Whether merging leaves these two tokens as they are when one follows the other.
+
+        Undoes both tokens' merges from the last to the first. They'd have been joined if the
+        pieces that meet at their border form a pair that is merged before the next undone merge.
+        """
+        left, right, limit = before, token, len(self.rank)
+        while self.rank.get((left, right), limit) >= limit:
+            made_left, made_right = self.made.get(left), self.made.get(right)
+            if made_left and (not made_right or made_left[0] > made_right[0]):
+                limit, left = made_left[0], made_left[1][1]
+            elif made_right:
+                limit, right = made_right[0] + 1, made_right[1][0]  # of equal pairs the left one is merged first
+            else:
+                return True
+        return False
+
+    def count_word(self, word: str) -> list[int]:
         """Token counts of the prefixes of a word that the split pattern keeps together."""
         if len(word) == 3 and word[0] == "'" and word[1:] in ("re", "ve", "ll"):
             return [1, 2, 1]  # cut short, it's no contraction and splits behind the apostrophe
         data = word.encode("utf-8", "surrogatepass")
-        text = "".join([self.letters[b] for b in data])
-        last, count, tokens, longest = [""], [0], self.tokens, self.longest
+        text = data.decode("latin-1").translate(self.letters)
+        last, count, whole, longest = [""], [0], self.whole, self.longest
         for end in range(1, len(text) + 1):
             for start in range(max(0, end - longest), end):
                 token = text[start:end]
-                if token in tokens and self.stays_apart(last[start], token):
+                if token in whole and (not start or self.stays_apart(last[start], token)):
                     last.append(token)
                     count.append(count[start] + 1)
                     break
@@ -97,10 +106,12 @@ class PrefixCounter:
     def plain_counts(self, chunk: str) -> list[int]:
         """Token counts of the prefixes of white space followed by other characters."""
         space = LEADING_SPACE.match(chunk).end()
-        counts = self.word_counts(chunk[:space]) if space else []
+        words = [*WORD.finditer(chunk)]
+        self.words.learn([chunk[:space], *(m[0] for m in words)])
+        counts = [*self.words[chunk[:space]]]
         before = 0
-        for m in WORD.finditer(chunk):
-            own = self.word_counts(m[0])
+        for m in words:
+            own = self.words[m[0]]
             counts += [before + n for n in own[max(0, len(counts) - m.start()) :]]
             before += own[-1]
         return counts
