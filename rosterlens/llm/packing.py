@@ -1,6 +1,6 @@
 """Training sequences packed along a space-filling curve, so that a sequence holds similar documents.
 
-Each document's words are hashed to a vector, which is projected to four dimensions; the position of that
+Each document's runs of four bytes are hashed to a vector, which is projected to four dimensions; the position of that
 point on a Hilbert curve is the sort key. Spark range-sorts the texts by it, and each task tokenizes
 its stretch of the curve and fills sequences from end to end, cutting documents where one is full.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 from itertools import chain
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -62,24 +61,46 @@ def curve_keys(texts: list[str]) -> list[int]:
     """Hilbert keys of texts: the same for equal texts, close for similar ones."""
     vectors = np.zeros((len(texts), FEATURES))
     for row, text in zip(vectors, texts):
-        words = text.encode("utf-8", "replace").split()
-        row += np.bincount(np.fromiter(map(crc32, words), np.uint32, len(words)) % FEATURES, minlength=FEATURES)
-    vectors = np.sqrt(vectors)  # else a few frequent words would decide
+        data = text.encode("utf-8", "replace") + bytes(4)
+        runs = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))  # every run of four bytes, as one number
+        row += np.bincount(runs * np.uint32(2654435761) >> 23, minlength=FEATURES)
+    vectors = np.sqrt(vectors)  # else a few frequent runs would decide
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     cells = (vectors @ projection() + 4) / 8 * (1 << BITS)
     return hilbert_keys(np.clip(cells, 0, (1 << BITS) - 1).astype(np.int64), BITS).tolist()
 
 
+#: Marks that the tokenizer splits from a letter or digit before them.
+CLOSING_MARKS = b".,;:!?#*$%&|"
+
+
 @lru_cache(maxsize=2)
 def token_table(path: str) -> ChunkTable:
-    """Ids of words between ASCII white space, packed as little-endian unsigned 32-bit integers."""
+    """Ids of words between ASCII white space, packed as little-endian unsigned 32-bit integers.
+
+    A word that ends in marks is put together from its two parts, so that each is encoded once.
+    """
     tokenizer = Tokenizer.from_file(path)
 
-    def encode(words):
-        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+    def encode(parts):
+        found = tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in parts], add_special_tokens=False)
         return (np.array(e.ids, dtype="<u4").tobytes() for e in found)
 
-    return ChunkTable(encode, max_chunks=400_000)
+    parts = ChunkTable(encode, max_chunks=500_000)
+
+    def join(words):
+        stems = [w.rstrip(CLOSING_MARKS) for w in words]
+        split = [(s, w[len(s) :]) if s[-1:].isalnum() else (w, b"") for s, w in zip(stems, words)]
+        parts.learn(chain.from_iterable(split))
+        return (parts[a] + parts[b] for a, b in split)
+
+    return ChunkTable(join, max_chunks=500_000)
+
+
+def words_of(text: str) -> list[bytes]:
+    """Words between ASCII white space; in lower case unless a special token may be among them."""
+    data = text.encode("utf-8", "replace")
+    return (data if b"<|" in data else data.lower()).split()
 
 
 def fill_sequences(documents, length: int):
@@ -117,7 +138,7 @@ def pack_documents(
 ) -> DataFrame:
     """Pieces of documents in sequences of at most length tokens, similar documents together.
 
-    The tokenizer must split texts at white space. end_id follows each document's tokens, so
+    The tokenizer must split texts at white space and ignore case. end_id follows each document's tokens, so
     a null or empty text gives one token. Returns doc_id, start (tokens of the document
     before the piece), length, doc_tokens, sequence_id, offset (in the sequence) and ids, packed as little-endian unsigned 32-bit integers. Each token is in exactly one
     piece. Other columns of docs are not returned; repeated rows are packed each.
@@ -134,7 +155,7 @@ def pack_documents(
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
             for start, stop in slices(texts):
-                words = [t.encode("utf-8", "replace").split() for t in texts[start:stop]]
+                words = list(map(words_of, texts[start:stop]))
                 table.learn(chain.from_iterable(words))
                 for doc_id, w in zip(ids[start:stop], words):
                     yield doc_id, np.frombuffer(b"".join(map(table.__getitem__, w)) + end, dtype="<u4")
