@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
@@ -23,6 +23,8 @@ from rosterlens.llm.batches import add_text_columns
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Tables of up to so many ids are sent to all executors; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Under keys of more nodes than this, pairs are found by their rarest n-grams instead.
+SMALL_KEY = 10
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -165,6 +167,51 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> Da
     return with_sets.mapInArrow(run, "a long, b long")
 
 
+def unjoined(meeting: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes of keys that lead to several components, with the key's number of nodes and one of them, picked by hash."""
+    placed = meeting.join(labels, "node", "left").select("key", "node", "size", F.coalesce("label", "node").alias("label"))
+    keys = placed.groupBy("key").agg(
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+        F.count("*").alias("n"),
+        F.max(F.struct(F.xxhash64("node").alias("order"), "node", "label")).alias("lead"),
+    )
+    return placed.join(keys.where("low < high and n > 2").select("key", "n", "lead"), "key").checkpoint()
+
+
+def apart(x: str, y: str, percent: int) -> Column:
+    """Nodes of different components, each pair once, whose sizes allow that they are similar."""
+    a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
+    close = F.least(a, b) * 100 >= F.greatest(a, b) * percent
+    return (F.col(f"{x}.node") < F.col(f"{y}.node")) & (F.col(f"{x}.label") != F.col(f"{y}.label")) & close
+
+
+def rare_gram_pairs(nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of the nodes that can be similar, by their rarest n-grams.
+
+    Nodes that meet under a frequent key mostly share just a common passage. With each set's n-grams from the rarest to
+    the most frequent, the first that two similar sets share stands early enough in both to leave room for all that
+    they must have in common; a common passage stands behind what is the documents' own.
+    """
+    nodes = nodes.checkpoint()
+    sets = add_text_columns(
+        joined_ids(docs, nodes.select("node"), "node", "left_semi"),
+        "text",
+        {"grams": "array<bigint>"},
+        lambda: lambda texts: [[ngram_set(t, n).view(np.int64).tolist() for t in texts]],
+    )
+    grams = sets.select("node", F.explode("grams").alias("gram")).checkpoint()
+    ranked = grams.join(grams.groupBy("gram").agg(F.count("*").alias("n")), "gram").withColumn(
+        "place", F.row_number().over(Window.partitionBy("node").orderBy("n", "gram")) - 1
+    )
+    early = ranked.where("n > 1").join(nodes, "node").where(100 * (F.col("size") - F.col("place")) >= percent * F.col("size")).checkpoint()
+    x, y = early.alias("x"), early.alias("y")
+    room = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    enough = room * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size"))
+    pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & apart("x", "y", percent) & enough)
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and label, the smallest node that links (a, b) lead to, for every linked node."""
     both = links.union(links.select("b", "a")).toDF("node", "other").checkpoint()
@@ -206,23 +253,18 @@ def group_similar(
     met = meeting.select("node").distinct().join(first, "node").checkpoint()
     texts = joined_ids(rows, met, "doc_id", "inner").select("node", "text").dropDuplicates(["node"])
 
-    def close(a, b):
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    stars = meeting.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b"))
-    links = similar_pairs(stars.distinct(), texts, n, percent).checkpoint()
-    labels = components(links)
-    # Of keys whose nodes aren't all joined yet, the nodes of different components remain to be compared.
-    placed = meeting.join(labels, "node", "left").select("key", "node", "size", F.coalesce("label", "node").alias("label"))
-    open_keys = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
-    left = placed.join(open_keys.select("key"), "key").checkpoint()
-    x, y = left.alias("x"), left.alias("y")
-    others = (
-        x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.label") != F.col("y.label")) & close(F.col("x.size"), F.col("y.size")))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
-        .join(stars.distinct(), ["a", "b"], "left_anti")
-    )
+    tried = meeting.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
+    links = similar_pairs(tried, texts, n, percent).checkpoint()
+    left = unjoined(meeting, components(links))
+    # Another node of each key joins most of what its first one left; what then remains is compared in full.
+    second = left.where("label != lead.label").select(F.least("lead.node", "node").alias("a"), F.greatest("lead.node", "node").alias("b"))
+    second = second.distinct().checkpoint()
+    links = links.union(similar_pairs(second, texts, n, percent)).checkpoint()
+    left = unjoined(meeting, components(links))
+    x, y = left.where(F.col("n") <= SMALL_KEY).alias("x"), left.alias("y")
+    few = x.join(y, (F.col("x.key") == F.col("y.key")) & apart("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    many = rare_gram_pairs(left.where(F.col("n") > SMALL_KEY).select("node", "size", "label").distinct(), texts, n, percent)
+    others = few.union(many).distinct().join(tried.union(second), ["a", "b"], "left_anti")
     labels = components(links.union(similar_pairs(others, texts, n, percent)))
     grouped = first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     lowest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))

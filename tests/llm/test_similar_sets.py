@@ -56,6 +56,15 @@ def test_groups_equal_those_of_all_pairs(spark, n, percent):
     assert got == plain_groups(texts, n, percent)
 
 
+def test_a_common_passage_links_only_similar_texts(spark):
+    pick = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(70))
+    texts = [passage + "".join(f" o{pick.randrange(10**6)}" for _ in range(pick.choice([3, 6, 9, 14]))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.group_similar(docs, 4, 85).collect()}
+    assert got == plain_groups(texts, 4, 85)
+
+
 def test_similar_sets_share_a_key():
     random_sets = np.random.default_rng(1)
     for percent in (80, 85):
