@@ -14,7 +14,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_bom(line: Column) -> Column:

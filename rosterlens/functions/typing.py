@@ -18,7 +18,7 @@ from rosterlens.functions.recode import sql_literal
 # only attempted on text of that shape: a failed cast costs an exception inside the JVM
 # (about 30 times a successful one), and text of another shape could never cast anyway.
 INTEGER_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
-NUMBER_SHAPE = r"(?i)^\s*[+-]?(nan|inf|infinity|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?)\s*$"
+NUMBER_SHAPE = r"(?i)^\s*[+-]?(inf|infinity|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?)\s*$"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -41,8 +41,8 @@ def typed_sql(text: str, dtype: T.DataType, date_formats=DEFAULT_DATE_FORMATS) -
 
 
 def whole_number_sql(text: str, dtype: T.DataType) -> str:
-    """SQL for a decimal number's whole part as an integer type: ``3`` and ``3.0`` both give 3."""
-    via_double = f"try_cast(floor({cast_number_sql(text, T.DoubleType())}) AS {dtype.simpleString()})"
+    """SQL for a decimal number's whole part as an integer type: ``3`` and ``3.7`` give 3, ``-2.5`` gives -2."""
+    via_double = f"try_cast({cast_number_sql(text, T.DoubleType())} AS {dtype.simpleString()})"
     return f"coalesce({cast_number_sql(text, dtype)}, {via_double})"
 
 

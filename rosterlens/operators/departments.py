@@ -7,7 +7,7 @@ shuffle, so a department holding a large share of rows costs no more than any ot
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.rounding import round_half_even
@@ -63,13 +63,14 @@ def manager_headcount(df: DataFrame, year) -> DataFrame:
     """Active staff of ``year`` per manager (missing managers read ``No Manager``), with their share in percent.
 
     One manager may lead a large share of all staff; the count aggregates
-    map-side, so that manager's rows never meet in one task.  The share is a
-    window over the aggregated rows, one per manager.
+    map-side, so that manager's rows never meet in one task.  The total is
+    an aggregate of these counts, whose one row is joined to each manager.
     """
     counts = active_in(df, year).groupBy(F.coalesce(F.col("ManagerName"), F.lit("No Manager")).alias("ManagerName")).agg(
         F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return counts.select("ManagerName", "count", (F.col("count") * F.lit(100.0) / total).alias("percent"))
+    total = counts.agg(F.sum("count").alias("_total"))  # a single row
+    return counts.crossJoin(F.broadcast(total)).select(
+        "ManagerName", "count", (F.col("count") * F.lit(100.0) / F.col("_total")).alias("percent"))
 
 
 def department_extremes(df: DataFrame, year) -> DataFrame:

@@ -42,7 +42,7 @@ def search_name(df: DataFrame, pattern: str | None) -> DataFrame:
     """
     if not pattern:
         return df
-    return df.where(F.col("Employee_Name").rlike("(?iu)" + pattern))
+    return df.where(F.col("Employee_Name").rlike("(?iU)" + pattern))
 
 
 def _matching(df, status, department, position, manager, pattern) -> DataFrame:

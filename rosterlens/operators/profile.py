@@ -198,7 +198,14 @@ def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
     whose memory does not grow with the data.  Exact for 0 and 1 distinct values.
     """
     names = df.columns
-    stats = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_k)).alias(f"_d{i}")
+    def estimate(name: str) -> Column:
+        value = _sketch_input(df, name)
+        if not isinstance(df.schema[name].dataType, T.StringType):
+            return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))
+        has_empty = F.coalesce(F.max((value == "").cast("long")), F.lit(0))  # the sketch passes over empty text
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)) + has_empty
+
+    stats = df.agg(*[estimate(c).alias(f"_d{i}")
                      for i, c in enumerate(names)])
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").alias("approx_distinct"))
                      for i, c in enumerate(names)])

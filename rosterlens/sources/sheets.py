@@ -114,6 +114,5 @@ def run_sheet_exports(spark: SparkSession, lines: DataFrame, output_dir: str) ->
     that readers would pick up, and a rerun never duplicates rows.
     """
     records, bad = load_sheet_exports(lines)
-    out = sinks.write_table(records, f"{output_dir}/sheet_records")
-    sinks.write_run(bad, f"{output_dir}/sheet_quarantine")
-    return out
+    sinks.write_run(bad, f"{output_dir}/sheet_quarantine")  # first, so that new records never stand beside an old quarantine
+    return sinks.write_table(records, f"{output_dir}/sheet_records")

@@ -99,13 +99,13 @@ def write_table(df: DataFrame, table_dir: str, fmt: str = "parquet") -> DataFram
     run = write_csv_run(df, table_dir) if fmt == "csv" else write_run(df, table_dir, fmt)
     spark = df.sparkSession
     if fmt == "csv":
-        return spark.read.schema(df.schema).options(header="true", escape='"').csv(run)
+        return read_csv(spark, run, df.schema)
     return spark.read.format(fmt).load(run)
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """CSV with a header row; the given schema, or inferred types when none is given."""
-    reader = spark.read.options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
+    """CSV with a header row; the given schema, or inferred types when none is given. Quoted text may hold line breaks."""
+    reader = spark.read.options(header="true", escape='"', multiLine="true", ignoreLeadingWhiteSpace="false",
                                 ignoreTrailingWhiteSpace="false")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)

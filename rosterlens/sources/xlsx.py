@@ -14,6 +14,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -120,11 +121,16 @@ def decode_workbook(file_name: str, content: bytes) -> Iterator[tuple]:
                         yield (file_name, index, name, row_no, col, _CELL_TYPES.get(kind, "n"), value, fmt)
                     node.clear()
 
+CELLS_AT_ONCE = 50_000
+
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cells of one workbook after the other, so many at a time that memory doesn't grow with their number."""
     for pdf in batches:
-        rows = [cell for path, content in zip(pdf["path"], pdf["content"]) for cell in decode_workbook(path, bytes(content))]
-        yield pd.DataFrame(rows, columns=CELL_SCHEMA.fieldNames())
+        for path, content in zip(pdf["path"], pdf["content"]):
+            cells = decode_workbook(path, bytes(content))
+            while rows := list(islice(cells, CELLS_AT_ONCE)):
+                yield pd.DataFrame(rows, columns=CELL_SCHEMA.fieldNames())
 
 
 def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:

@@ -10,14 +10,17 @@ from rosterlens.sources import sinks
 from rosterlens.sources.records import table_path
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """The table ``name`` under ``data_dir`` as a stream of its files, with a declared schema.
 
     A table stored as a folder streams its files; a table stored as one file is
     picked out of its folder with a glob filter (a stream source must be a folder).
+    A micro-batch takes all files that have arrived unless files_per_trigger limits them.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if sinks.is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
