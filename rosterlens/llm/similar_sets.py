@@ -147,24 +147,46 @@ def joined_ids(df: DataFrame, ids: DataFrame, on: str, how: str) -> DataFrame:
     return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, on, how)
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar; docs has node and text, once for each node."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
-    sets = add_text_columns(
-        joined_ids(docs, nodes, "node", "left_semi"), "text", {"text": "binary"}, lambda: lambda texts: [[ngram_set(t, n).tobytes() for t in texts]]
-    ).checkpoint()
+def node_sets(docs: DataFrame, n: int) -> DataFrame:
+    """node, grams (its n-gram set as bytes) and profile (how many of them lie in each of 256 ranges)."""
 
-    def run(batches):
-        for batch in batches:
-            similar = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
+    def describe(texts):
+        sets = [ngram_set(t, n) for t in texts]
+        counts = [np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256).astype("<u4") for s in sets]
+        return [[s.tobytes() for s in sets], [c.tobytes() for c in counts]]
+
+    return add_text_columns(docs, "text", {"grams": "binary", "profile": "binary"}, lambda: describe).drop("text")
+
+
+def common_grams(x: bytes, y: bytes) -> tuple[int, int, int]:
+    """How many n-grams two sets have in common, and their sizes."""
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    return len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)
+
+
+def common_at_most(x: bytes, y: bytes) -> tuple[int, int, int]:
+    """How many n-grams two sets can have in common by their profiles, and their sizes."""
+    x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
+    return int(np.minimum(x, y).sum()), int(x.sum()), int(y.sum())
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are similar. The short profiles rule out most others before whole sets are sent."""
+
+    def kept(pairs, column, common):
+        def run(batches):
+            for batch in batches:
+                similar = []
+                for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                    both, in_x, in_y = common(x, y)
+                    similar.append(100 * both >= percent * (in_x + in_y - both))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+        values = sets.select("node", column)
+        joined = pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b").select("a", "b", "x", "y")
+        return joined.mapInArrow(run, "a long, b long")
 
-    with_sets = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return with_sets.mapInArrow(run, "a long, b long")
+    return kept(kept(pairs, "profile", common_at_most), "grams", common_grams)
 
 
 def unjoined(meeting: DataFrame, labels: DataFrame) -> DataFrame:
@@ -252,20 +274,21 @@ def group_similar(
     first = known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     met = meeting.select("node").distinct().join(first, "node").checkpoint()
     texts = joined_ids(rows, met, "doc_id", "inner").select("node", "text").dropDuplicates(["node"])
+    sets = node_sets(texts, n).checkpoint()
 
     tried = meeting.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
-    links = similar_pairs(tried, texts, n, percent).checkpoint()
+    links = similar_pairs(tried, sets, percent).checkpoint()
     left = unjoined(meeting, components(links))
     # Another node of each key joins most of what its first one left; what then remains is compared in full.
     second = left.where("label != lead.label").select(F.least("lead.node", "node").alias("a"), F.greatest("lead.node", "node").alias("b"))
     second = second.distinct().checkpoint()
-    links = links.union(similar_pairs(second, texts, n, percent)).checkpoint()
+    links = links.union(similar_pairs(second, sets, percent)).checkpoint()
     left = unjoined(meeting, components(links))
     x, y = left.where(F.col("n") <= SMALL_KEY).alias("x"), left.alias("y")
     few = x.join(y, (F.col("x.key") == F.col("y.key")) & apart("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     many = rare_gram_pairs(left.where(F.col("n") > SMALL_KEY).select("node", "size", "label").distinct(), texts, n, percent)
     others = few.union(many).distinct().join(tried.union(second), ["a", "b"], "left_anti")
-    labels = components(links.union(similar_pairs(others, texts, n, percent)))
+    labels = components(links.union(similar_pairs(others, sets, percent)))
     grouped = first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     lowest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     result = known.join(grouped.join(lowest, "label").select("node", "component_id"), "node", "left")
