@@ -23,7 +23,7 @@ from rosterlens.llm.batches import add_text_columns
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Tables of up to so many ids are sent to all executors; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
-#: Under keys of more nodes than this, pairs are found by their rarest n-grams instead.
+#: Under keys of more nodes than this, pairs are found by their rarest differences from one of the nodes instead.
 SMALL_KEY = 10
 
 
@@ -190,17 +190,35 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def unjoined(meeting: DataFrame, labels: DataFrame) -> DataFrame:
-    """The nodes of keys that lead to several components, with the key's number of nodes and one of them, picked by hash."""
-    placed = meeting.join(labels, "node", "left").select("key", "node", "size", F.coalesce("label", "node").alias("label"))
+    """The nodes of keys that lead to several components, with the key's number of nodes and one of them, of the largest component."""
+    weighed = labels.join(labels.groupBy("label").agg(F.count("*").alias("weight")), "label")
+    placed = meeting.join(weighed, "node", "left").select("key", "node", "size", "weight", F.coalesce("label", "node").alias("label"))
     keys = placed.groupBy("key").agg(
         F.min("label").alias("low"),
         F.max("label").alias("high"),
         F.count("*").alias("n"),
-        F.max(F.struct(F.xxhash64("node").alias("order"), "node", "label")).alias("lead"),
+        F.max(F.struct("weight", F.xxhash64("node").alias("order"), "node", "label")).alias("lead"),
     )
     return placed.join(keys.where("low < high and n > 2").select("key", "n", "lead"), "key").checkpoint()
 
 
+def without_loners(meeting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows (key, node, size) without the nodes that have too many n-grams to themselves to be similar to any other node here."""
+
+    def run(batches):
+        for batch in batches:
+            grams = [np.frombuffer(v, np.int64) for v in batch.column(1).to_pylist()]
+            nodes = np.repeat(batch.column(0).to_numpy(), [len(g) for g in grams])
+            flat = np.concatenate([np.empty(0, np.int64), *grams])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(flat)], names=["node", "gram"])
+
+    nodes = meeting.select("node", "size").distinct().checkpoint()
+    grams = joined_ids(sets.select("node", "grams"), nodes.select("node"), "node", "left_semi").mapInArrow(run, "node long, gram long")
+    own = grams.groupBy("gram").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    loners = nodes.join(own, "node").where(F.col("own") * 100 > F.col("size") * (100 - percent)).select("node").checkpoint()
+    return joined_ids(meeting.select("key", "node", "size"), loners, "node", "left_anti")
+
+
 def apart(x: str, y: str, percent: int) -> Column:
     """Nodes of different components, each pair once, whose sizes allow that they are similar."""
     a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
@@ -208,30 +226,51 @@ def apart(x: str, y: str, percent: int) -> Column:
     return (F.col(f"{x}.node") < F.col(f"{y}.node")) & (F.col(f"{x}.label") != F.col(f"{y}.label")) & close
 
 
-def rare_gram_pairs(nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of the nodes that can be similar, by their rarest n-grams.
+def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """For rows (lead, node, size, label): common, the n-grams that node and lead share, and a row for each gram that just one of them has."""
 
-    Nodes that meet under a frequent key mostly share just a common passage. With each set's n-grams from the rarest to
-    the most frequent, the first that two similar sets share stands early enough in both to leave room for all that
-    they must have in common; a common passage stands behind what is the documents' own.
-    """
-    nodes = nodes.checkpoint()
-    sets = add_text_columns(
-        joined_ids(docs, nodes.select("node"), "node", "left_semi"),
-        "text",
-        {"grams": "array<bigint>"},
-        lambda: lambda texts: [[ngram_set(t, n).view(np.int64).tolist() for t in texts]],
-    )
-    grams = sets.select("node", F.explode("grams").alias("gram")).checkpoint()
-    ranked = grams.join(grams.groupBy("gram").agg(F.count("*").alias("n")), "gram").withColumn(
-        "place", F.row_number().over(Window.partitionBy("node").orderBy("n", "gram")) - 1
+    def run(batches):
+        for batch in batches:
+            x, lead = ([np.frombuffer(v, np.uint64) for v in batch.column(i).to_pylist()] for i in (4, 5))
+            grams = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(x, lead)]
+            common = [(len(a) + len(b) - len(g)) // 2 for a, b, g in zip(x, lead, grams)]
+            ends = np.cumsum([0, *map(len, grams)])
+            flat = np.concatenate([np.empty(0, np.uint64), *grams]).view(np.int64)
+            lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(flat)).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i) for i in range(4)), pa.array(common, pa.int64()), lists],
+                names=["lead", "node", "size", "label", "common", "grams"],
+            )
+
+    values = sets.select("node", "grams")
+    joined = members.join(values.toDF("node", "x"), "node").join(values.toDF("lead", "y"), "lead")
+    found = joined.select("lead", "node", "size", "label", "x", "y").mapInArrow(
+        run, "lead long, node long, size long, label long, common long, grams array<bigint>"
     )
-    early = ranked.where("n > 1").join(nodes, "node").where(100 * (F.col("size") - F.col("place")) >= percent * F.col("size")).checkpoint()
+    return found.select("lead", "node", "size", "label", "common", F.explode("grams").alias("gram"))
+
+
+def rare_difference_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes that can be similar, by the rarest n-grams in which both differ from the same lead.
+
+    Of two similar members (lead, node, size, label) either both are similar to the lead, with which each is paired,
+    or they must share some of their differences from it. With each node's
+    differences from the rarest to the most frequent, the first shared one stands early enough in both to leave room
+    for all that they must share. So neither a common passage nor a large group of near copies brings all its nodes together.
+    """
+    rows = differences(members, sets).checkpoint()
+    counts = rows.groupBy("lead", "gram").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("lead", "node").orderBy("n", "gram")
+    ranked = rows.join(counts, ["lead", "gram"]).withColumn("place", F.row_number().over(order) - 1)
+    early = ranked.where("n > 1").where(F.col("place") * percent <= F.col("size") * (100 - percent))
+    early = early.withColumn("own", F.expr("size - common - place")).checkpoint()
     x, y = early.alias("x"), early.alias("y")
-    room = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    room = F.least(F.col("x.own") + F.col("y.common"), F.col("y.own") + F.col("x.common"))
     enough = room * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size"))
-    pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & apart("x", "y", percent) & enough)
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    same = (F.col("x.lead") == F.col("y.lead")) & (F.col("x.gram") == F.col("y.gram"))
+    pairs = x.join(y, same & apart("x", "y", percent) & enough)
+    led = members.where("lead != label").select(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b"))
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(led).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -278,15 +317,17 @@ def group_similar(
 
     tried = meeting.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
     links = similar_pairs(tried, sets, percent).checkpoint()
-    left = unjoined(meeting, components(links))
+    labels = components(links)
+    left = unjoined(without_loners(unjoined(meeting, labels), sets, percent), labels)
     # Another node of each key joins most of what its first one left; what then remains is compared in full.
     second = left.where("label != lead.label").select(F.least("lead.node", "node").alias("a"), F.greatest("lead.node", "node").alias("b"))
     second = second.distinct().checkpoint()
     links = links.union(similar_pairs(second, sets, percent)).checkpoint()
-    left = unjoined(meeting, components(links))
+    left = unjoined(left.select("key", "node", "size"), components(links))
     x, y = left.where(F.col("n") <= SMALL_KEY).alias("x"), left.alias("y")
     few = x.join(y, (F.col("x.key") == F.col("y.key")) & apart("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    many = rare_gram_pairs(left.where(F.col("n") > SMALL_KEY).select("node", "size", "label").distinct(), texts, n, percent)
+    members = left.where(F.col("n") > SMALL_KEY).select(F.col("lead.label").alias("lead"), "node", "size", "label").distinct()
+    many = rare_difference_pairs(members, sets, percent)
     others = few.union(many).distinct().join(tried.union(second), ["a", "b"], "left_anti")
     labels = components(links.union(similar_pairs(others, sets, percent)))
     grouped = first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))

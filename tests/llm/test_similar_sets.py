@@ -65,6 +65,21 @@ def test_a_common_passage_links_only_similar_texts(spark):
     assert got == plain_groups(texts, 4, 85)
 
 
+def test_a_large_group_of_near_copies_around_the_threshold(spark):
+    pick = random.Random(4)
+    base = [f"b{i}" for i in range(150)]
+    texts = []
+    for i in range(300):
+        copy = list(base)
+        for _ in range(pick.choice([1, 2, 2, 3, 3, 4])):
+            copy[pick.randrange(150)] = f"e{pick.randrange(40 if i % 3 else 10**6)}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.group_similar(docs, 4, 85).collect()}
+    assert got == plain_groups(texts, 4, 85)
+    assert len({component for _, component in got.values()}) > 5
+
+
 def test_similar_sets_share_a_key():
     random_sets = np.random.default_rng(1)
     for percent in (80, 85):
