@@ -315,10 +315,11 @@ def group_similar(
     texts = joined_ids(rows, met, "doc_id", "inner").select("node", "text").dropDuplicates(["node"])
     sets = node_sets(texts, n).checkpoint()
 
-    tried = meeting.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
+    meeting = without_loners(meeting, sets, percent).checkpoint()
+    firsts = meeting.groupBy("key").agg(F.min("node").alias("first"))
+    tried = meeting.join(firsts, "key").where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
     links = similar_pairs(tried, sets, percent).checkpoint()
-    labels = components(links)
-    left = unjoined(without_loners(unjoined(meeting, labels), sets, percent), labels)
+    left = unjoined(meeting, components(links))
     # Another node of each key joins most of what its first one left; what then remains is compared in full.
     second = left.where("label != lead.label").select(F.least("lead.node", "node").alias("a"), F.greatest("lead.node", "node").alias("b"))
     second = second.distinct().checkpoint()
