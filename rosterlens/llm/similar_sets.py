@@ -23,6 +23,8 @@ from rosterlens.llm.batches import add_text_columns
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Tables of up to so many ids are sent to all executors; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Small tables are kept in few files: one for each core, or for each so many rows if that is more.
+ROWS_A_FILE = 50_000
 #: Under keys of more nodes than this, pairs are found by their rarest differences from one of the nodes instead.
 SMALL_KEY = 10
 
@@ -142,20 +144,36 @@ def meeting_nodes(index: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "key long, node long, size long, first long")
 
 
+def gathered(df: DataFrame, most: int) -> DataFrame:
+    """df, which has at most `most` rows, in no more partitions than they need."""
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, most // ROWS_A_FILE))
+
+
+def stored(df: DataFrame, most: int) -> DataFrame:
+    """A checkpoint of df, which has at most `most` rows, in no more files than they need."""
+    return gathered(df, most).checkpoint()
+
+
 def joined_ids(df: DataFrame, ids: DataFrame, on: str, how: str) -> DataFrame:
     """df joined with a table of ids, which is broadcast only if it is small."""
     return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, on, how)
 
 
+def odd_sketch(grams: np.ndarray) -> bytes:
+    """The set's size, then for each of at least two places an n-gram whether an odd number of them falls there, as bits."""
+    places = max(256, 1 << (2 * len(grams)).bit_length())
+    odd = np.bincount((grams & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return len(grams).to_bytes(8, "little") + np.packbits(odd.astype(bool)).tobytes()
+
+
 def node_sets(docs: DataFrame, n: int) -> DataFrame:
-    """node, grams (its n-gram set as bytes) and profile (how many of them lie in each of 256 ranges)."""
+    """node, grams (its n-gram set as bytes) and sketch (a few bits for each of them)."""
 
     def describe(texts):
         sets = [ngram_set(t, n) for t in texts]
-        counts = [np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256).astype("<u4") for s in sets]
-        return [[s.tobytes() for s in sets], [c.tobytes() for c in counts]]
+        return [[s.tobytes() for s in sets], [odd_sketch(s) for s in sets]]
 
-    return add_text_columns(docs, "text", {"grams": "binary", "profile": "binary"}, lambda: describe).drop("text")
+    return add_text_columns(docs, "text", {"grams": "binary", "sketch": "binary"}, lambda: describe).drop("text")
 
 
 def common_grams(x: bytes, y: bytes) -> tuple[int, int, int]:
@@ -165,13 +183,16 @@ def common_grams(x: bytes, y: bytes) -> tuple[int, int, int]:
 
 
 def common_at_most(x: bytes, y: bytes) -> tuple[int, int, int]:
-    """How many n-grams two sets can have in common by their profiles, and their sizes."""
-    x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
-    return int(np.minimum(x, y).sum()), int(x.sum()), int(y.sum())
+    """How many n-grams two sets can have in common by their sketches, and their sizes: each odd bit takes an n-gram that one set lacks."""
+    in_x, in_y = int.from_bytes(x[:8], "little"), int.from_bytes(y[:8], "little")
+    short, long = sorted((np.frombuffer(x, np.uint8, offset=8), np.frombuffer(y, np.uint8, offset=8)), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    differ = int(np.bitwise_count(folded ^ short).sum())
+    return (in_x + in_y - differ) // 2, in_x, in_y
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar. The short profiles rule out most others before whole sets are sent."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int, most: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are similar. The short sketches rule out most others before whole sets are sent."""
 
     def kept(pairs, column, common):
         def run(batches):
@@ -183,14 +204,14 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
         values = sets.select("node", column)
-        joined = pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b").select("a", "b", "x", "y")
-        return joined.mapInArrow(run, "a long, b long")
+        joined = gathered(pairs.join(values.toDF("a", "x"), "a"), most).join(values.toDF("b", "y"), "b").select("a", "b", "x", "y")
+        return gathered(joined, most).mapInArrow(run, "a long, b long")
 
-    return kept(kept(pairs, "profile", common_at_most), "grams", common_grams)
+    return kept(kept(pairs, "sketch", common_at_most), "grams", common_grams)
 
 
-def unjoined(meeting: DataFrame, labels: DataFrame) -> DataFrame:
-    """The nodes of keys that lead to several components, with the key's number of nodes and one of them, of the largest component."""
+def unjoined(meeting: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """The nodes of keys that lead to several labels, with the key's number of nodes and one of them, of the most frequent label."""
     weighed = labels.join(labels.groupBy("label").agg(F.count("*").alias("weight")), "label")
     placed = meeting.join(weighed, "node", "left").select("key", "node", "size", "weight", F.coalesce("label", "node").alias("label"))
     keys = placed.groupBy("key").agg(
@@ -199,10 +220,10 @@ def unjoined(meeting: DataFrame, labels: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         F.max(F.struct("weight", F.xxhash64("node").alias("order"), "node", "label")).alias("lead"),
     )
-    return placed.join(keys.where("low < high and n > 2").select("key", "n", "lead"), "key").checkpoint()
+    return stored(placed.join(keys.where("low < high and n > 2").select("key", "n", "lead"), "key"), most)
 
 
-def without_loners(meeting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def without_loners(meeting: DataFrame, sets: DataFrame, percent: int, most: int) -> DataFrame:
     """Rows (key, node, size) without the nodes that have too many n-grams to themselves to be similar to any other node here."""
 
     def run(batches):
@@ -212,11 +233,11 @@ def without_loners(meeting: DataFrame, sets: DataFrame, percent: int) -> DataFra
             flat = np.concatenate([np.empty(0, np.int64), *grams])
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(flat)], names=["node", "gram"])
 
-    nodes = meeting.select("node", "size").distinct().checkpoint()
+    nodes = stored(meeting.select("node", "size").distinct(), most)
     grams = joined_ids(sets.select("node", "grams"), nodes.select("node"), "node", "left_semi").mapInArrow(run, "node long, gram long")
     own = grams.groupBy("gram").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    loners = nodes.join(own, "node").where(F.col("own") * 100 > F.col("size") * (100 - percent)).select("node").checkpoint()
-    return joined_ids(meeting.select("key", "node", "size"), loners, "node", "left_anti")
+    alone = nodes.join(own, "node").where(F.col("own") * 100 > F.col("size") * (100 - percent)).select("node")
+    return joined_ids(meeting.select("key", "node", "size"), stored(alone, most), "node", "left_anti")
 
 
 def apart(x: str, y: str, percent: int) -> Column:
@@ -273,16 +294,20 @@ def rare_difference_pairs(members: DataFrame, sets: DataFrame, percent: int) ->
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(led).distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
-    """node and label, the smallest node that links (a, b) lead to, for every linked node."""
-    both = links.union(links.select("b", "a")).toDF("node", "other").checkpoint()
-    labels = both.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("label")).checkpoint()
+def components(links: DataFrame, most: int, rounds: float = math.inf) -> DataFrame:
+    """node and label, the smallest node that the links (a, b), at most `most`, lead to, for every linked node.
+
+    After fewer rounds, links still lead from each node to its label, but a component may have several labels.
+    """
+    both = stored(links.union(links.select("b", "a")).toDF("node", "other"), 2 * most)
+    labels = stored(both.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("label")), most)
     while True:
         near = both.join(labels.toDF("other", "near"), "other").groupBy("node").agg(F.min("near").alias("near"))
         lower = labels.join(near, "node").select("node", F.least("label", "near").alias("new"), "label")
         onward = labels.toDF("new", "onward")  # follow the label's own label at once
-        after = lower.join(onward, "new").select("node", F.least("new", "onward").alias("new"), "label").checkpoint()
-        done = after.where("new < label").isEmpty()
+        after = stored(lower.join(onward, "new").select("node", F.least("new", "onward").alias("new"), "label"), most)
+        rounds -= 1
+        done = rounds < 1 or after.where("new < label").isEmpty()
         labels = after.select("node", F.col("new").alias("label"))
         if done:
             return labels
@@ -307,30 +332,34 @@ def group_similar(
     indexed = add_text_columns(rows, "text", columns | {"keys": "array<bigint>"}, lambda: keys)
     index = indexed.select(F.explode("keys").alias("key"), "node", F.col("n_shingles").alias("size"))
     meeting = meeting_nodes(index).checkpoint()
+    met_rows = meeting.count()
+    meeting = gathered(meeting, met_rows)
 
     sizes = add_text_columns(rows, "text", columns, lambda: lambda texts: described([ngram_set(t, n) for t in texts]))
     known = sizes.select("doc_id", "n_shingles", "node").checkpoint()
     first = known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    met = meeting.select("node").distinct().join(first, "node").checkpoint()
+    met = stored(meeting.select("node").distinct().join(first, "node"), met_rows)
     texts = joined_ids(rows, met, "doc_id", "inner").select("node", "text").dropDuplicates(["node"])
-    sets = node_sets(texts, n).checkpoint()
+    sets = stored(node_sets(texts, n), met_rows)
+
+    def pair(x, y):
+        return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
-    meeting = without_loners(meeting, sets, percent).checkpoint()
-    firsts = meeting.groupBy("key").agg(F.min("node").alias("first"))
-    tried = meeting.join(firsts, "key").where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
-    links = similar_pairs(tried, sets, percent).checkpoint()
-    left = unjoined(meeting, components(links))
+    tried = stored(meeting.where("node != first").select(*pair("first", "node")).distinct(), met_rows)
+    links = stored(similar_pairs(tried, sets, percent, met_rows), met_rows)
+    left = unjoined(meeting.select("key", "node", "size"), components(links, met_rows, rounds=1), met_rows)
     # Another node of each key joins most of what its first one left; what then remains is compared in full.
-    second = left.where("label != lead.label").select(F.least("lead.node", "node").alias("a"), F.greatest("lead.node", "node").alias("b"))
-    second = second.distinct().checkpoint()
-    links = links.union(similar_pairs(second, sets, percent)).checkpoint()
-    left = unjoined(left.select("key", "node", "size"), components(links))
+    second = stored(left.where("label != lead.label").select(*pair("lead.node", "node")).distinct(), met_rows)
+    links = stored(links.union(similar_pairs(second, sets, percent, met_rows)), 2 * met_rows)
+    left = without_loners(left, sets, percent, met_rows)
+    left = unjoined(left, components(links, 2 * met_rows, rounds=1), met_rows)
     x, y = left.where(F.col("n") <= SMALL_KEY).alias("x"), left.alias("y")
     few = x.join(y, (F.col("x.key") == F.col("y.key")) & apart("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     members = left.where(F.col("n") > SMALL_KEY).select(F.col("lead.label").alias("lead"), "node", "size", "label").distinct()
     many = rare_difference_pairs(members, sets, percent)
-    others = few.union(many).distinct().join(tried.union(second), ["a", "b"], "left_anti")
-    labels = components(links.union(similar_pairs(others, sets, percent)))
+    others = few.union(many).distinct().join(tried.union(second), ["a", "b"], "left_anti").checkpoint()
+    compared = others.count()
+    labels = components(links.union(similar_pairs(others, sets, percent, compared)), 2 * met_rows + compared)
     grouped = first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     lowest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     result = known.join(grouped.join(lowest, "label").select("node", "component_id"), "node", "left")
