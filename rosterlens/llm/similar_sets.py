@@ -210,8 +210,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int, most: int) ->
     return kept(kept(pairs, "sketch", common_at_most), "grams", common_grams)
 
 
-def unjoined(meeting: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """The nodes of keys that lead to several labels, with the key's number of nodes and one of them, of the most frequent label."""
+def unjoined(meeting: DataFrame, labels: DataFrame, most: int, fewest: int = 2) -> DataFrame:
+    """The nodes of keys of at least `fewest` nodes that lead to several labels, with their number and one of them, of the most frequent label."""
     weighed = labels.join(labels.groupBy("label").agg(F.count("*").alias("weight")), "label")
     placed = meeting.join(weighed, "node", "left").select("key", "node", "size", "weight", F.coalesce("label", "node").alias("label"))
     keys = placed.groupBy("key").agg(
@@ -220,7 +220,7 @@ def unjoined(meeting: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         F.count("*").alias("n"),
         F.max(F.struct("weight", F.xxhash64("node").alias("order"), "node", "label")).alias("lead"),
     )
-    return stored(placed.join(keys.where("low < high and n > 2").select("key", "n", "lead"), "key"), most)
+    return stored(placed.join(keys.where(f"low < high and n >= {fewest}").select("key", "n", "lead"), "key"), most)
 
 
 def without_loners(meeting: DataFrame, sets: DataFrame, percent: int, most: int) -> DataFrame:
@@ -347,7 +347,8 @@ def group_similar(
 
     tried = stored(meeting.where("node != first").select(*pair("first", "node")).distinct(), met_rows)
     links = stored(similar_pairs(tried, sets, percent, met_rows), met_rows)
-    left = unjoined(meeting.select("key", "node", "size"), components(links, met_rows, rounds=1), met_rows)
+    # The only pair of a key with two nodes has been compared. That no longer holds once nodes are left out below.
+    left = unjoined(meeting.select("key", "node", "size"), components(links, met_rows, rounds=1), met_rows, fewest=3)
     # Another node of each key joins most of what its first one left; what then remains is compared in full.
     second = stored(left.where("label != lead.label").select(*pair("lead.node", "node")).distinct(), met_rows)
     links = stored(links.union(similar_pairs(second, sets, percent, met_rows)), 2 * met_rows)

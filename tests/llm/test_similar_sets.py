@@ -65,6 +65,17 @@ def test_a_common_passage_links_only_similar_texts(spark):
     assert got == plain_groups(texts, 4, 85)
 
 
+def test_one_similar_pair_among_many_texts_with_the_same_passage(spark):
+    pick = random.Random(5)
+    texts = []
+    for k in range(8):
+        passage = " ".join(f"p{k}x{i}" for i in range(84))
+        texts += [passage + "".join(f" o{pick.randrange(10**9)}" for _ in range(5 if i < 2 else 17)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_sets.group_similar(docs, 4, 85).collect()}
+    assert got == {i: i - 1 if i % 60 == 1 else i for i in range(len(texts))}
+
+
 def test_a_large_group_of_near_copies_around_the_threshold(spark):
     pick = random.Random(4)
     base = [f"b{i}" for i in range(150)]
