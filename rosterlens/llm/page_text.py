@@ -2,14 +2,15 @@
 
 Pages are range-sorted by host, so that neighbours mostly share a template. Each page's tree of elements is aligned
 with a page of its host by simple tree matching. Aligned nodes with the same text belong to the template; text that differs
-fills a slot. The element that holds most of the differing text is the host's content element,
-and its text blocks are the page's main text.
+fills a slot. The element that holds most of the differing text is the host's content element.
+Its text blocks and those of all other slots, page furniture aside, are the page's main text.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 from html import unescape
 
@@ -36,24 +37,39 @@ ENDS_ITSELF = {
     "td": {"tr", "table"},
     "th": {"tr", "table"},
 }
-ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "#comments"}
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|widget|nav\w*|menu|breadcrumbs?|masthead|header|footer|"
+ASIDE_TAGS = {"nav", "footer", "aside", "menu", "dialog"}
+#: Elements of these tags and names are page furniture where their text is the same on other pages or they stand outside the content.
+FURNITURE_TAGS = {"header", "form"}
+FURNITURE_NAMES = re.compile(
+    r"(?:(?:site|page|post|main|top|bottom|left|right|global)[_-])?"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|widget|nav\w*|menu|breadcrumbs?|masthead|header|footer|"
     r"comments?|respond|disqus\w*|cookies?|consent|notice|alert|pop-?up|modal|newsletter|subscribe|share|social|related|login|"
-    r"search|navigation|complementary|contentinfo)(?:$|[\s_-])",
+    r"search|complementary|contentinfo)"
+    r"(?:[_-](?:area|bar|box|buttons?|container|form|icons?|links?|list|menu|notice|posts?|section|wrapper))?",
     re.I,
 )
+#: An element with so much of the differing text holds the content, whatever its name.
+MOST = 0.8
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+#: Ends the names of elements that may be page furniture.
+FURNITURE = " (furniture)"
+
+
 class Element:
-    __slots__ = ("tag", "name", "aside", "children")
+    __slots__ = ("tag", "name", "aside", "furniture", "text", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
         names = [next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes)] if attributes else []
         self.tag = tag
         self.name = f"{tag}.{names[0].split(' ')[0]}" if names else tag
-        self.aside = tag in ASIDE_TAGS or tag not in ("html", "body", "main", "article") and any(map(ASIDE_WORDS.search, names))
+        self.aside = tag in ASIDE_TAGS
+        named = tag not in ("html", "body", "main", "article") and any(FURNITURE_NAMES.fullmatch(n) for v in names for n in v.split())
+        self.furniture = tag in FURNITURE_TAGS or named
+        if self.furniture:
+            self.name += FURNITURE
+        self.text = None  # hash of a piece of furniture's text
         self.children: list[Element | str] = []
 
 
@@ -99,8 +115,8 @@ def parse(html: str) -> Element:
     return root
 
 
-def blocks(element: Element) -> list[str]:
-    """Texts of the element's blocks in page order, without what stands aside of the content."""
+def blocks(element: Element, left_out: Callable[[Element], bool] = lambda e: False) -> list[str]:
+    """Texts of the element's blocks in page order, without the elements below it that are left out."""
     found, line = [], []
 
     def walk(e):
@@ -109,7 +125,7 @@ def blocks(element: Element) -> list[str]:
                 line.append(unescape(child) if "&" in child else child)
             elif child.tag == "br":
                 line.append(" ")
-            elif not child.aside:
+            elif not left_out(child):
                 if child.tag in BLOCKS:
                     end_block()
                     walk(child)
@@ -127,6 +143,15 @@ def blocks(element: Element) -> list[str]:
     return found
 
 
+def stands_aside(element: Element) -> bool:
+    return element.aside
+
+
+def is_node(element: Element) -> bool:
+    """Whether the element is a node of its own in the page's outline."""
+    return element.tag in CONTAINERS or element.furniture
+
+
 def outline(element: Element, path: tuple = ()) -> tuple[tuple, list]:
     """The containers' names as nested tuples, and for each in the same order its path, own text's hash and length.
 
@@ -137,7 +162,9 @@ def outline(element: Element, path: tuple = ()) -> tuple[tuple, list]:
     for child in element.children:
         if isinstance(child, str):
             texts.append(child)
-        elif child.tag in CONTAINERS and not child.aside:
+        elif is_node(child) and not child.aside:
+            if child.furniture:
+                child.text = hash(" ".join(blocks(child, stands_aside)))
             shape, nodes = outline(child, path)
             if not (shapes and shapes[-1] == shape):
                 shapes.append(shape)
@@ -145,7 +172,7 @@ def outline(element: Element, path: tuple = ()) -> tuple[tuple, list]:
             else:
                 below[-1] = [(p, hash((h, i)), n + k) for (p, h, n), (_, i, k) in zip(below[-1], nodes)]
         elif not child.aside:
-            texts += blocks(child)
+            texts += blocks(child, stands_aside)
     text = " ".join(" ".join(texts).split())
     own.append((path, hash(text), len(text)))
     return (element.name, *shapes), own + [n for nodes in below for n in nodes]
@@ -179,45 +206,97 @@ def differing_text(page: tuple, other: tuple | None) -> Counter:
     lengths = Counter()
     for i, (path, _, n) in enumerate(page[1]):
         if i not in same and n:
-            for depth in range(1, len(path) + 1):
-                lengths[path[:depth]] += n
+            lengths[path] += n
     return lengths
 
 
-def content_path(lengths: Counter) -> tuple:
-    """The deepest container with four fifths of the differing text; the article or main part around it if there is one."""
-    total = lengths[("#root",)]
-    path = max((p for p, n in lengths.items() if n >= 0.8 * total), key=len, default=("#root",))
+def with_containers(lengths: Counter) -> Counter:
+    """The lengths of each path and all paths below it."""
+    sums = Counter()
+    for path, n in lengths.items():
+        for depth in range(1, len(path) + 1):
+            sums[path[:depth]] += n
+    return sums
+
+
+def content_paths(lengths: Counter) -> tuple[tuple, set[tuple]]:
+    """The path of the content element, and those of the other slots that aren't page furniture.
+
+    The content element is the deepest container with most of the differing text, or the article or main part around it,
+    which then holds all of the content.
+    """
+    sums = with_containers(lengths)
+    least = MOST * sums[("#root",)]
+
+    def is_content(path):
+        return all(not name.endswith(FURNITURE) or sums[path[:depth]] >= least for depth, name in enumerate(path, 1))
+
+    slots = Counter({p: n for p, n in lengths.items() if is_content(p)}) or lengths
+    sums = with_containers(slots)
+    path = max((p for p, n in sums.items() if n >= MOST * sums[("#root",)]), key=len, default=("#root",))
     for depth, name in enumerate(path):
         if name.split(".")[0] in ("article", "main"):
-            return path[: depth + 1]
-    return path
+            return path[: depth + 1], set()
+    return path, set()
 
 
-def at_path(element: Element, path: tuple) -> list[Element]:
-    found = [element] if element.name == path[0] else []
-    for name in path[1:]:
-        found = [c for e in found for c in e.children if isinstance(c, Element) and c.name == name and not c.aside]
-    return found
+def content_blocks(tree: Element, content: tuple, slots: set[tuple], repeated: set[int]) -> list[str]:
+    """Text blocks of the content element and the slots in page order, without furniture whose text is repeated on other pages."""
+    leading = {p[:depth] for p in (content, *slots) for depth in range(1, len(p) + 1)}
+
+    def left_out(element):
+        return element.aside or element.furniture and element.text in repeated
+
+    def below(element, path):
+        if path == content:
+            return blocks(element, left_out)
+        found, own = [], Element(element.tag)
+
+        def end_own():
+            if path in slots:
+                found.extend(blocks(own, left_out))
+            own.children = []
 
+        for child in element.children:
+            if isinstance(child, str) or not is_node(child):
+                own.children.append(child)
+            elif not child.aside and path + (child.name,) in leading:
+                end_own()
+                found.extend(below(child, path + (child.name,)))
+        end_own()
+        return found
 
-def main_texts(pages: list[str], learned: Counter) -> list[str]:
-    """Main texts of pages of one host; learned gathers where the host's texts differ."""
+    return below(tree, (tree.name,))
+
+
+def main_texts(pages: list[str], learned: Counter, repeated: set[int]) -> list[str]:
+    """Main texts of pages of one host; learned gathers where the host's texts differ, repeated has the last pages' common furniture."""
     trees = [parse(p) for p in pages]
     outlines = [outline(t) for t in trees]
-    own = [differing_text(o, outlines[i - 1] if len(outlines) > 1 else None) for i, o in enumerate(outlines)]
-    for lengths in own:
-        learned.update(lengths)
-    usual = content_path(learned)
+    for i, page in enumerate(outlines):
+        learned.update(differing_text(page, outlines[i - 1] if len(outlines) > 1 else None))
+    seen = Counter(h for tree in dict(zip(pages, trees)).values() for h in furniture_texts(tree))
+    here = {h for h, n in seen.items() if n > 1 or h in repeated}
+    usual = content_paths(learned)
     texts = []
     for tree, page in zip(trees, outlines):
-        found = at_path(tree, usual)
-        if not any(map(blocks, found)):
-            found = at_path(tree, content_path(differing_text(page, None)))
-        texts.append("\n".join(b for e in found for b in blocks(e)))
+        found = content_blocks(tree, *usual, here) or content_blocks(tree, *content_paths(differing_text(page, None)), here)
+        texts.append("\n".join(found))
+    repeated.clear()
+    repeated.update(here)
     return texts
 
 
+def furniture_texts(tree: Element) -> set[int]:
+    found, to_do = set(), [tree]
+    while to_do:
+        element = to_do.pop()
+        if element.text is not None:
+            found.add(element.text)
+        to_do += [c for c in element.children if isinstance(c, Element)]
+    return found
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", at_once: int = 50) -> DataFrame:
     """id, url and text: each page's main text, its blocks joined by line feeds; empty if there is none.
 
@@ -231,17 +310,17 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     schema = f"`{id_col}` {fields[0].dataType.simpleString()}, `{url_col}` string, text string"
 
     def run(batches):
-        host, learned = None, Counter()
+        host, learned, repeated = None, Counter(), set()
         for batch in batches:
             hosts = [h or "" for h in batch.column(3).to_pylist()]
             pages, texts, start = [h or "" for h in batch.column(2).to_pylist()], [], 0
             while start < len(pages):
                 if hosts[start] != host:
-                    host, learned = hosts[start], Counter()
+                    host, learned, repeated = hosts[start], Counter(), set()
                 stop = start + 1
                 while stop < len(pages) and stop < start + at_once and hosts[stop] == host:
                     stop += 1
-                texts += main_texts(pages[start:stop], learned)
+                texts += main_texts(pages[start:stop], learned, repeated)
                 start = stop
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_col, url_col, "text"])
 

@@ -1,5 +1,7 @@
 """All pages here are made up for the tests."""
 
+from collections import Counter
+
 from rosterlens.llm import page_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p><p>x";</script></head><body>
@@ -20,6 +22,18 @@ def test_main_text_of_a_host(spark):
     assert len(got) == 124
 
 
+def texts_of_host(page, n=6):
+    return page_text.main_texts([page.replace("{i}", str(i)) for i in range(n)], Counter(), set())
+
+
+def test_names_that_only_contain_a_word_for_furniture_lose_nothing():
+    page = """<body><div class="menu">Home</div><div class="content has-sidebar"><h1>Title {i}</h1><h2 id="related-work">Related work</h2>
+    <section id="search-methods"><p>We searched {i} shelves.</section><div class="notice">Note {i}</div><div class="share">Tell others</div></div></body>"""
+    assert texts_of_host(page)[3] == "Title 3\nRelated work\nWe searched 3 shelves.\nNote 3"
+    wrapped = "<body><form id=all><div class=text><p>All of page {i} stands in a form.</div></form></body>"
+    assert texts_of_host(wrapped)[2] == "All of page 2 stands in a form."
+
+
 def test_tree_matching_keeps_order_and_parents():
     a = ("body", ("div", ("p",)), ("nav",), ("div", ("p",), ("h1",)))
     b = ("body", ("nav",), ("div", ("h1",)))

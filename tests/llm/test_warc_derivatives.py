@@ -38,6 +38,11 @@ def test_records_refer_to_their_source(spark, tmp_path):
     assert written == "".join(r.record for r in derived.collect())
 
 
+def test_the_text_has_menus_and_footers_too():
+    page = b"<nav>Home</nav><div class='content has-sidebar'><p>Text</div><form>Search</form><footer>Imprint</footer>"
+    assert warc.derive(response(page))[1][8] == "Home\nText\nSearch\nImprint"
+
+
 def test_a_wrong_digest_is_reported():
     with pytest.raises(ValueError):
         warc.derive(response(PAYLOAD, "sha1:AAAA"))
