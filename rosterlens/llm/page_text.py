@@ -237,7 +237,7 @@ def content_paths(lengths: Counter) -> tuple[tuple, set[tuple]]:
     for depth, name in enumerate(path):
         if name.split(".")[0] in ("article", "main"):
             return path[: depth + 1], set()
-    return path, set()
+    return path, set(slots)
 
 
 def content_blocks(tree: Element, content: tuple, slots: set[tuple], repeated: set[int]) -> list[str]:

@@ -34,6 +34,12 @@ def test_names_that_only_contain_a_word_for_furniture_lose_nothing():
     assert texts_of_host(wrapped)[2] == "All of page 2 stands in a form."
 
 
+def test_text_beside_the_largest_container_is_kept():
+    page = """<body><div class=top>Site</div><div id=wrap><div class=lead>Intro {i}</div><div class=text><p>Body {i} """ + "with words " * 20
+    page += """</div><div class=comments>Nice {i}</div></div></body>"""
+    assert texts_of_host(page)[4] == "Intro 4\nBody 4 " + ("with words " * 20).strip()
+
+
 def test_tree_matching_keeps_order_and_parents():
     a = ("body", ("div", ("p",)), ("nav",), ("div", ("p",), ("h1",)))
     b = ("body", ("nav",), ("div", ("h1",)))
