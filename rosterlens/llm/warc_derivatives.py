@@ -25,6 +25,7 @@ COLUMNS = [
     "target_uri",
     "date",
     "source_digest",
+    "source_block_digest",
     "source_headers",
     "block_digest",
     "block",
@@ -75,7 +76,8 @@ def derived_record(kind: str, source: dict[str, str], content_type: str, block:
         refers_to,
         source.get("warc-target-uri"),
         source.get("warc-date"),
-        source.get("warc-payload-digest"),
+        source["warc-payload-digest"],
+        source["warc-block-digest"],
         headers,
         fields["WARC-Block-Digest"],
         block,
@@ -86,15 +88,17 @@ def derived_record(kind: str, source: dict[str, str], content_type: str, block:
 def derive(record: bytes) -> list[tuple]:
     """The metadata and the conversion record of a response; nothing for other records.
 
-    Raises ValueError if the payload doesn't have the digest that its record states.
+    Digests that the record doesn't state are computed. Raises ValueError if the payload doesn't have the stated one.
     """
     _, source, content = split_head(record)
     if source.get("warc-type") != "response":
         return []
     content = content[: int(source.get("content-length", len(content)))]
     status, headers, payload = split_head(content)
-    stated = source.get("warc-payload-digest", "")
-    if stated.startswith("sha1:") and stated != digest(payload):
+    found = digest(payload)
+    stated = source.setdefault("warc-payload-digest", found)
+    source.setdefault("warc-block-digest", digest(content))
+    if stated.startswith("sha1:") and stated != found:
         raise ValueError(f"{source.get('warc-record-id')}: the payload doesn't have its digest")
     sent = content.partition(b"\r\n\r\n")[0].decode("utf-8", "replace")
     named = CHARSET.search(headers.get("content-type", "").encode()) or CHARSET.search(payload[:1024])
@@ -102,7 +106,7 @@ def derive(record: bytes) -> list[tuple]:
         html = payload.decode(named[1].decode() if named else "utf-8", "replace")
     except LookupError:
         html = payload.decode("utf-8", "replace")
-    facts = {"http-status": (status.split(" ") + [""])[1], "payload-digest": stated, "payload-length": str(len(payload))}
+    facts = {"http-status": (status.split(" ") + [""])[1], "payload-digest": stated, "block-digest": source["warc-block-digest"], "payload-length": str(len(payload))}
     described = "".join(f"{k}: {v}\r\n" for k, v in (facts | {f"http-header-{k}": v for k, v in headers.items()}).items())
     return [
         derived_record("metadata", source, "application/warc-fields", described, sent),

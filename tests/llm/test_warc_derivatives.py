@@ -38,9 +38,17 @@ def test_records_refer_to_their_source(spark, tmp_path):
     assert written == "".join(r.record for r in derived.collect())
 
 
+def test_digests_are_computed_where_none_is_stated():
+    record = response(PAYLOAD).replace(b"WARC-Payload-Digest", b"X-Other")
+    block = warc.split_head(record)[2][:-4]
+    for row in warc.derive(record):
+        assert row[5:7] == (warc.digest(PAYLOAD), warc.digest(block))
+    assert f"payload-digest: {warc.digest(PAYLOAD)}" in warc.derive(record)[0][9]
+
+
 def test_the_text_has_menus_and_footers_too():
     page = b"<nav>Home</nav><div class='content has-sidebar'><p>Text</div><form>Search</form><footer>Imprint</footer>"
-    assert warc.derive(response(page))[1][8] == "Home\nText\nSearch\nImprint"
+    assert warc.derive(response(page))[1][9] == "Home\nText\nSearch\nImprint"
 
 
 def test_a_wrong_digest_is_reported():
