@@ -59,18 +59,22 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a telling name, directly or through other names."""
     if "=" not in text and ":" not in text:
         return []
-    where: dict[str, list[tuple[int, int]]] = {}
-    stands_for: dict[str, set[str]] = {}
+    pairs, assigned = [], set()
     start = 0
     for line in text.split("\n"):
         for m in PAIR.finditer(line) if "=" in line or ":" in line else ():
-            name, bare = m[1], m[4]
-            if bare and re.fullmatch(r"[A-Za-z_$][\w.$]*", bare) and not re.search(r"\d", bare):
-                stands_for.setdefault(bare, set()).add(name)
-            else:
+            assigned.add(m[1])
+            if m[4] is None or line[m.end() : m.end() + 1] not in ("(", "["):  # the result of a call isn't in the text
                 group = next(g for g in (2, 3, 4) if m[g] is not None)
-                where.setdefault(name, []).append((start + m.start(group), start + m.end(group)))
+                pairs.append((m[1], m[4], start + m.start(group), start + m.end(group)))
         start += len(line) + 1
+    where: dict[str, list[tuple[int, int]]] = {}
+    stands_for: dict[str, set[str]] = {}
+    for name, bare, a, b in pairs:
+        if bare in assigned:
+            stands_for.setdefault(bare, set()).add(name)
+        else:
+            where.setdefault(name, []).append((a, b))
     found = []
     for name, spans in where.items():
         reached, to_do = {name}, [name]
@@ -82,7 +86,7 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
         weight = max(map(name_weight, reached))
         for a, b in spans if weight else ():
             literal = text[a:b]
-            if b - a >= 6 and not PLACEHOLDER.fullmatch(literal) and " " not in literal and (weight == 2 or looks_random(literal)):
+            if b - a >= 6 and not PLACEHOLDER.fullmatch(literal) and (weight == 2 or " " not in literal and looks_random(literal)):
                 found.append((a, b))
     return found
 
