@@ -1,26 +1,24 @@
 """Pseudo-likelihood of documents under a small network that sees both sides of each character.
 
-Every character of a word is predicted from its neighbours on either side; the sum of the logarithms of these
-probabilities scores the text. The network is trained on the words of all documents: in each round every
-partition of the word table trains from the same weights, and Spark averages what they arrive at.
+Every byte of a text's characters is predicted from the bytes on either side, across the spaces between words; the sum of the
+logarithms of these probabilities scores the text. Bytes keep all scripts apart. The network is trained on all
+documents: in each round every partition trains from the same weights, and Spark averages what they arrive at.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.batches import ChunkTable, add_text_columns, slices
+from rosterlens.llm.batches import add_text_columns, slices
 
-SYMBOLS, SIDE, HIDDEN = 96, 3, 24
-#: Symbol 0 stands outside the word; symbol 1 for every character that isn't among the most frequent ones.
-OUTSIDE, RARE = 0, 1
-SHAPES = [(2 * SIDE, SYMBOLS, HIDDEN), (HIDDEN,), (SYMBOLS, HIDDEN), (SYMBOLS,)]
+SIDE, HIDDEN = 6, 24
+#: A byte is predicted in two halves, the second one with the first one known, so that there are just 16 outcomes.
+HALVES = 16
+SPACE = 32
+SHAPES = [(2 * SIDE + 1, 256, HIDDEN), (HIDDEN,), (HALVES, HIDDEN), (HALVES,)]
 CUTS = np.cumsum([int(np.prod(s)) for s in SHAPES])
 
 
@@ -32,22 +30,23 @@ def first_weights() -> np.ndarray:
     return (np.random.default_rng(0).standard_normal(CUTS[-1]) * 0.1).astype(np.float32)
 
 
-def windows(words: list[str], alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character of the words: the symbols around it, its own symbol, and its word's position."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    gap = np.arange(len(words)).repeat(sizes) * SIDE + SIDE  # room between the words
-    codes = np.frombuffer("".join(words).encode("utf-32-le", "replace"), "<u4")
-    at = np.minimum(np.searchsorted(alphabet, codes), len(alphabet) - 1)
-    symbols = np.where(alphabet[at] == codes, at + 2, RARE).astype(np.int64)
-    place = np.arange(len(codes)) + gap
-    line = np.full(len(codes) + SIDE * (len(words) + 1), OUTSIDE)
-    line[place] = symbols
-    around = np.stack([line[place + d] for d in (*range(-SIDE, 0), *range(1, SIDE + 1))])
-    return around, symbols, np.arange(len(words)).repeat(sizes)
+def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each half of the bytes outside white space: the bytes around it and the known half, its value, and its text's position."""
+    data = [" ".join(t.split()).encode("utf-8", "replace") for t in texts]
+    line = np.frombuffer(bytes(SIDE) + b"".join(d + bytes(SIDE) for d in data), np.uint8)
+    text = np.arange(len(data)).repeat(list(map(len, data)))
+    place = np.arange(len(text)) + (text + 1) * SIDE
+    shown = line[place] != SPACE
+    text, place = text[shown], place[shown]
+    own = line[place]
+    halves = np.stack([own >> 4, own & 15], axis=1).ravel()
+    known = np.stack([np.zeros_like(own), (own >> 4) + 1], axis=1).ravel()
+    around = [line[place + d].repeat(2) for d in (*range(-SIDE, 0), *range(1, SIDE + 1))]
+    return np.stack([*around, known]), halves, text.repeat(2)
 
 
 def forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log-probabilities of every symbol."""
+    """Hidden values and log-probabilities of every outcome."""
     seen, bias, out, prior = weights
     hidden = np.tanh(bias + sum(seen[i][s] for i, s in enumerate(around)))
     scores = hidden @ out.T + prior
@@ -71,63 +70,45 @@ def gradient(weights: list[np.ndarray], around: np.ndarray, symbols: np.ndarray,
     return np.concatenate([seen.ravel(), back.sum(axis=0), (error.T @ hidden).ravel(), error.sum(axis=0)])
 
 
-def train(weights: np.ndarray, words: list[str], counts: np.ndarray, alphabet: np.ndarray, rate: float = 0.01) -> np.ndarray:
-    """Adam over the words once, in blocks; a word weighs by the logarithm of its frequency."""
-    weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-    share_of_word = 1 + np.log(counts)
-    for step, start in enumerate(range(0, len(words), 400), 1):
-        around, symbols, word = windows(words[start : start + 400], alphabet)
-        share = share_of_word[start : start + 400][word]
-        g = gradient(unpack(weights), around, symbols, (share / share.sum()).astype(np.float32)).astype(np.float32)
-        mean = 0.9 * mean + 0.1 * g
-        square = 0.99 * square + 0.01 * g * g
-        weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-    return weights
-
-
-def word_table(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Every distinct word of the texts and how often it occurs."""
-
-    def run(batches):
-        words = Counter()
+class Trainer:
+    """Adam over texts as they come."""
 
-        def batch():
-            return pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())], names=["word", "n"])
+    def __init__(self, weights: np.ndarray, rate: float = 0.01):
+        self.weights, self.mean, self.square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+        self.rate, self.step, self.seen = rate, 0, 0
 
-        for part in batches:
-            texts = [t or "" for t in part.column(0).to_pylist()]
-            for start, stop in slices(texts):
-                words.update(chain.from_iterable(map(str.split, texts[start:stop])))
-                if len(words) > 300_000:
-                    yield batch()
-                    words.clear()
-        if words:
-            yield batch()
+    def learn(self, texts: list[str], at_once: int = 4096) -> None:
+        around, halves, _ = windows(texts)
+        for start in range(0, len(halves), at_once):
+            part = slice(start, start + at_once)
+            n = len(halves[part])
+            g = gradient(unpack(self.weights), around[:, part], halves[part], np.full(n, 1 / n, np.float32)).astype(np.float32)
+            self.step += 1
+            self.seen += n
+            self.mean = 0.9 * self.mean + 0.1 * g
+            self.square = 0.99 * self.square + 0.01 * g * g
+            size = np.sqrt(self.square / (1 - 0.99**self.step)) + 1e-6
+            self.weights -= self.rate * (self.mean / (1 - 0.9**self.step)) / size
 
-    return docs.select(text_col).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-
-def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and alphabet. Each word of the corpus is trained on in one of the rounds."""
+def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = 3) -> np.ndarray:
+    """The weights. Each text of the corpus is trained on in one of the rounds."""
     spark = docs.sparkSession
-    words = word_table(docs, text_col).checkpoint()
-    letters = words.select(F.explode(F.split("word", "")).alias("letter"), "n").groupBy("letter").agg(F.sum("n").alias("n"))
-    frequent = letters.where("letter != ''").orderBy(F.desc("n"), "letter").limit(SYMBOLS - 2).collect()
-    alphabet = np.array(sorted(ord(r.letter[0]) for r in frequent) or [32], dtype=np.uint32)
     weights = first_weights()
     for number in range(rounds):
         shared = spark.sparkContext.broadcast(weights)
 
         def run(batches):
-            weights, seen = shared.value, 0
+            trainer = Trainer(shared.value)
             for batch in batches:
-                texts, counts = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-                weights = train(weights, texts, counts, alphabet)
-                seen += len(texts)
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float64).tolist()]), pa.array([seen])], names=["weights", "seen"])
-
-        part = words.where(F.pmod(F.xxhash64("word"), F.lit(rounds)) == number)
+                texts = [t or "" for t in batch.column(0).to_pylist()]
+                for start, stop in slices(texts):
+                    trainer.learn(texts[start:stop])
+            if trainer.seen:
+                found = [pa.array([trainer.weights.astype(np.float64).tolist()]), pa.array([trainer.seen])]
+                yield pa.RecordBatch.from_arrays(found, names=["weights", "seen"])
+
+        part = docs.select(text_col).where(F.pmod(F.xxhash64(text_col), F.lit(rounds)) == number)
         trained = part.mapInArrow(run, "weights array<double>, seen long")
         averaged = (
             trained.select(F.posexplode("weights").alias("i", "w"), "seen")
@@ -137,17 +118,17 @@ def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = 3) -> tup
         )
         if averaged.num_rows:
             weights = averaged.sort_by("i")["w"].to_numpy().astype(np.float32)
-    return weights, alphabet
+    return weights
 
 
-def word_scores(words: list[str], weights: np.ndarray, alphabet: np.ndarray) -> list[float]:
-    """Summed log-probability of each word's characters, given those around them."""
-    around, symbols, word = windows(words, alphabet)
-    layers, found = unpack(weights), np.empty(len(symbols))
-    for start in range(0, len(symbols), 8192):
+def text_scores(texts: list[str], weights: np.ndarray) -> list[float]:
+    """Summed log-probability of each text's characters, given those around them."""
+    around, halves, text = windows(texts)
+    layers, found = unpack(weights), np.empty(len(halves))
+    for start in range(0, len(halves), 8192):
         part = slice(start, start + 8192)
-        found[part] = forward(layers, around[:, part])[1][np.arange(len(symbols[part])), symbols[part]]
-    return np.bincount(word, weights=found, minlength=len(words)).tolist()
+        found[part] = forward(layers, around[:, part])[1][np.arange(len(halves[part])), halves[part]]
+    return np.bincount(text, weights=found, minlength=len(texts)).tolist()
 
 
 def score_documents(docs: DataFrame, text_col: str = "text", rounds: int = 3) -> DataFrame:
@@ -158,21 +139,13 @@ def score_documents(docs: DataFrame, text_col: str = "text", rounds: int = 3) ->
     """
     shared = docs.sparkSession.sparkContext.broadcast(fit_network(docs, text_col, rounds))
 
-    def prepare():
-        table = ChunkTable(lambda words: word_scores(words, *shared.value), max_chunks=500_000)
-
-        def rows(texts):
-            split = list(map(str.split, texts))
-            for start in range(0, len(split), 100):
-                table.learn(chain.from_iterable(split[start : start + 100]))
-                for words in split[start : start + 100]:
-                    n, total = sum(map(len, words)), sum(map(table.__getitem__, words))
-                    yield n, total, total / n if n else None
-
-        return lambda texts: list(zip(*rows(texts)))
+    def score(texts):
+        sizes = [sum(map(len, t.split())) for t in texts]
+        totals = text_scores(texts, shared.value)
+        return [sizes, totals, [total / n if n else None for n, total in zip(sizes, totals)]]
 
     columns = {"n_symbols": "bigint", "log_likelihood": "double", "mean_log_likelihood": "double"}
-    return add_text_columns(docs, text_col, columns, prepare)
+    return add_text_columns(docs, text_col, columns, lambda: score)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 
 from rosterlens.llm import masked_scores
@@ -5,9 +7,8 @@ from tests.llm.odd_texts import TEXTS
 
 
 def test_gradient_equals_small_differences():
-    alphabet = np.array(sorted(map(ord, "abcdeé")), np.uint32)
-    around, symbols, word = masked_scores.windows(["abc", "é", "decade", "zz"], alphabet)
-    assert word.tolist() == [0] * 3 + [1] + [2] * 6 + [3] * 2 and symbols[-1] == masked_scores.RARE
+    around, symbols, text = masked_scores.windows(["ab c", "é", "decade", "zz"])
+    assert text.tolist() == [0] * 6 + [1] * 4 + [2] * 12 + [3] * 4 and symbols[-2:].tolist() == [ord("z") >> 4, ord("z") & 15]
     share = np.full(len(symbols), 1 / len(symbols))
     weights = masked_scores.first_weights().astype(np.float64)
 
@@ -24,10 +25,22 @@ def test_gradient_equals_small_differences():
 def test_held_out_texts_are_likelier_than_by_letter_frequency(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     network = masked_scores.fit_network(docs.where("doc_id % 5 != 0"))
-    words = [w for r in docs.where("doc_id % 5 = 0").select("text").collect() for w in r.text.split()]
-    letters = np.unique(list("".join(words)), return_counts=True)[1]
+    texts = [r.text for r in docs.where("doc_id % 5 = 0").select("text").collect()]
+    letters = np.unique(list("".join("".join(texts).split())), return_counts=True)[1]
     by_frequency = (letters * np.log(letters / letters.sum())).sum()
-    assert sum(masked_scores.word_scores(words, *network)) > 0.8 * by_frequency
+    assert sum(masked_scores.text_scores(texts, network)) > 0.8 * by_frequency
+
+
+def test_order_of_words_and_rare_scripts_count(spark):
+    pick = random.Random(8)
+    phrases = ["red house on a hill", "we went home by bus", "cold water in May"]
+    rare = "山上有一座红色的房子"
+    texts = [" ".join(pick.choices(phrases, k=60)) for _ in range(150)] + [rare * 20] * 10
+    network = masked_scores.fit_network(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    scrambled = " ".join(pick.sample(texts[0].split(), len(texts[0].split())))
+    mixed = "".join(pick.sample(rare * 20, len(rare) * 20))
+    scores = masked_scores.text_scores([texts[0], scrambled, rare * 20, mixed], network)
+    assert scores[0] > 0.9 * scores[1] and scores[2] > scores[3]
 
 
 def test_odd_texts(spark):
