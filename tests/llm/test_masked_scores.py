@@ -1,3 +1,5 @@
+"""Scrambled texts here are made up for the tests."""
+
 import random
 
 import numpy as np
