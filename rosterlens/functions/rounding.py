@@ -26,6 +26,11 @@ def safe_ratio(numerator: Column, denominator: Column, scale: float = 1.0) -> Co
     return F.coalesce(ratio, F.lit(0.0))
 
 
+def percent_of(part: Column, whole: Column) -> Column:
+    """``part`` in percent of ``whole``, half-even to 2 decimals; 0 when ``whole`` is 0 or null."""
+    return F.coalesce(round_half_even(F.try_divide(part * F.lit(100.0), whole.cast("double")), 2), F.lit(0.0))
+
+
 def nan_to_null(col: Column | str) -> Column:
     """Turn NaN into null so that means and counts skip it as pandas does."""
     c = F.col(col) if isinstance(col, str) else col

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import epoch_days
 from rosterlens.functions.measures import DAYS_PER_YEAR, HOURS_PER_MONTH, as_int
-from rosterlens.functions.rounding import round_half_even, safe_ratio
+from rosterlens.functions.rounding import percent_of, round_half_even, safe_ratio
 from rosterlens.operators.clean import LATEST_YEAR_SQL, WITH_CLEAN_SQL
 from rosterlens.operators.cohorts import status_is_active
 
@@ -148,10 +148,6 @@ def _with_year(summary: DataFrame, year) -> DataFrame:
     return summary.withColumn("_year", y.cast("int"))
 
 
-def _turnover(leavers: Column, on_roll: Column) -> Column:
-    return F.coalesce(round_half_even(F.try_divide(leavers * F.lit(100.0), on_roll.cast("double")), 2), F.lit(0.0))
-
-
 def _avg_tenure(tenure_days: Column, on_roll: Column) -> Column:
     return safe_ratio(tenure_days, on_roll) / F.lit(DAYS_PER_YEAR)
 
@@ -179,7 +175,7 @@ def turnover_rate(df: DataFrame, year=None) -> DataFrame:
     return k.select(
         F.col("leavers").cast("long"),
         F.col("on_roll").cast("long"),
-        _turnover(F.col("leavers"), F.col("on_roll")).alias("turnover_rate"),
+        percent_of(F.col("leavers"), F.col("on_roll")).alias("turnover_rate"),
     )
 
 
@@ -244,7 +240,7 @@ def _trend_columns(by: tuple[str, ...] = ()) -> list[Column]:
         F.col("year").cast("int").alias("year"),
         n.cast("long").alias("on_roll"),
         lv.cast("long").alias("leavers"),
-        _turnover(lv, n).alias("turnover_rate"),
+        percent_of(lv, n).alias("turnover_rate"),
         round_half_even(_avg_tenure(F.col("tenure_days"), n), 2).alias("avg_tenure"),
         round_half_even(safe_ratio(F.col("pay_sum"), n), 2).alias("avg_monthly_pay"),
     ]
@@ -282,7 +278,7 @@ def _kpi_long(per_year: DataFrame) -> DataFrame:
     values = F.array(
         F.struct(F.lit("active").alias("kpi"), F.col("active").cast("double").alias("value")),
         F.struct(F.lit("leavers").alias("kpi"), F.col("leavers").cast("double").alias("value")),
-        F.struct(F.lit("turnover_rate").alias("kpi"), _turnover(F.col("leavers"), n).alias("value")),
+        F.struct(F.lit("turnover_rate").alias("kpi"), percent_of(F.col("leavers"), n).alias("value")),
         F.struct(F.lit("avg_tenure").alias("kpi"), _avg_tenure(F.col("tenure_days"), n).alias("value")),
         F.struct(F.lit("avg_monthly_pay").alias("kpi"), safe_ratio(F.col("pay_sum"), n).alias("value")),
     )
@@ -327,7 +323,7 @@ def kpi_scorecard(df: DataFrame, year=None) -> DataFrame:
         return [
             F.col(p + "active").cast("double"),
             F.col(p + "leavers").cast("double"),
-            _turnover(F.col(p + "leavers"), n),
+            percent_of(F.col(p + "leavers"), n),
             _avg_tenure(F.col(p + "tenure_days"), n),
             safe_ratio(F.col(p + "pay_sum"), n),
         ]
@@ -362,7 +358,7 @@ def kpi_current(df: DataFrame) -> DataFrame:
     return t.select(
         F.col("exact_active").cast("long").alias("active"),
         F.col("latest_leavers").cast("long").alias("leavers"),
-        _turnover(F.col("y_leavers"), F.col("y_on_roll")).alias("turnover_rate"),
+        percent_of(F.col("y_leavers"), F.col("y_on_roll")).alias("turnover_rate"),
         round_half_even(_avg_tenure(F.col("y_tenure_days"), F.col("y_on_roll")), 2).alias("avg_tenure"),
         round_half_even(safe_ratio(F.col("y_pay_known_sum"), F.col("y_pay_known_n")), 2).alias("avg_monthly_pay"),
     )

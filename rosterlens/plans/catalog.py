@@ -2,7 +2,7 @@
 
 ``data_dir`` is the folder holding the stored tables (``employee_records``,
 ``sheet_lines``, ``workbook_cells``).  Reports that take a year use the latest
-event year of the data (a scalar subquery, evaluated once by Spark); reports
+event year of the data, found by a small job of its own; reports
 that take a date use today.  Jobs with a write step write under
 ``sinks.default_output_dir(spark)``.
 """
@@ -18,13 +18,16 @@ from rosterlens.operators import (
     departments,
     derive,
     directory,
+    exit_risk,
     kpi,
+    master,
     movement,
     profile,
     reasons,
+    retention,
     scores,
 )
-from rosterlens.sources import combine, records, sheets, sinks, workbooks
+from rosterlens.sources import combine, records, redelivered, sheets, sinks, workbooks
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +45,17 @@ def clean_employee_records(spark: SparkSession, data_dir: str, csv_copy: bool =
     """Clean the main export and save it as Parquet (optionally also as CSV); returns the saved table."""
     out = sinks.default_output_dir(spark)
     cleaned = clean_records(spark, data_dir)
-    saved = sinks.write_table(cleaned, f"{out}/clean_records")
+    saved = sinks.replace_table(cleaned, out, "clean_records")
     if csv_copy:
-        sinks.write_csv_run(saved, f"{out}/clean_records_csv")
+        sinks.replace_csv(saved, out, "clean_records_csv")
     return saved
 
 
+def clean_csv_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the clean table as CSV for tools outside Spark; returns what they read from it."""
+    return sinks.replace_csv(clean_records(spark, data_dir), sinks.default_output_dir(spark), "clean_records_csv")
+
+
 def derive_employee_measures(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return derive.derive_employee_measures(clean_records(spark, data_dir), as_of)
 
@@ -91,6 +99,19 @@ def combine_record_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_table(all_source_records(spark, data_dir), f"{sinks.default_output_dir(spark)}/combined_records")
 
 
+def employee_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one master record per employee of all sources, and the records without an employee number beside it."""
+    out = sinks.default_output_dir(spark)
+    combined = combine_record_sources(spark, data_dir)
+    sinks.replace_table(master.records_without_id(combined), out, "records_without_id")
+    return sinks.replace_table(master.employee_master(combined), out, "employee_master")
+
+
+def redelivered_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV exports whose content equals that of an export with a smaller name."""
+    return redelivered.redelivered_exports(records.read_table(spark, data_dir, "sheet_lines"))
+
+
 def combined_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly KPI trend over the records of all three sources together."""
     return kpi.kpi_trend(clean.clean_employees(all_source_records(spark, data_dir)))
@@ -393,3 +414,32 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_details(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return directory.employee_details(clean_records(spark, data_dir), as_of)
+
+
+# ---------------------------------------------------------------- who stays and who leaves
+
+
+def turnover_risk_groups(spark: SparkSession, data_dir: str, year=None) -> DataFrame:
+    """Turnover of every group by sex, age band, marital status and department, with all subtotals."""
+    c = clean_records(spark, data_dir)
+    return retention.turnover_risk_groups(c, kpi.resolve_year(c, year))
+
+
+def retention_curves(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How many of each year's hires stayed 1, 2, 3 ... years; by default up to the end of the year before the latest."""
+    c = clean_records(spark, data_dir)
+    return retention.retention_curves(c, as_of or retention.default_retention_date(c))
+
+
+def headcount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening staff, hires, exits and closing staff per department and month."""
+    return retention.headcount_bridge(clean_records(spark, data_dir))
+
+
+def exit_risk_scores(spark: SparkSession, data_dir: str, year=None) -> DataFrame:
+    """Everyone's risk of leaving in a year (default: the one before the latest), with the model, its influences and quality saved."""
+    c = clean_records(spark, data_dir)
+    if year is None:
+        latest = kpi.latest_year_value(c)
+        year = None if latest is None else latest - 1
+    return exit_risk.run_exit_risk(c, year, sinks.default_output_dir(spark))

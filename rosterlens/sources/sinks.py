@@ -5,6 +5,10 @@ protocol leaves a ``_SUCCESS`` marker only when the whole job committed.
 Readers take the newest committed run, so a run stopped half-way is never
 seen, and a rerun neither duplicates nor mixes rows.  Nothing is removed;
 old runs can be expired by the storage's own retention rules.
+
+``replace_table`` keeps one table instead, which any reader can load by its path:
+Spark stages the new files beside it and swaps them in when the whole job has
+committed, so a stopped run leaves the earlier table as it was.
 """
 
 from __future__ import annotations
@@ -111,6 +115,50 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
+# ---------------------------------------------------------------- tables that replace their last run
+
+#: CSV that keeps every text: all fields quoted, quotes doubled, only a line feed outside quotes ends a record.
+EXACT_CSV = {"header": "true", "escape": '"', "quoteAll": "true", "lineSep": "\n", "multiLine": "true", "mode": "FAILFAST",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: A CSV file with line breaks in its texts is read by one task, so files are kept short.
+CSV_ROWS_PER_FILE = 1_000_000
+
+
+def file_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of what lies in ``folder``; none if it doesn't exist."""
+    fs, hpath, _ = _fs(spark, folder)
+    return {s.getPath().getName() for s in fs.listStatus(hpath)} if fs.exists(hpath) else set()
+
+
+def table_folder(output_dir: str, name: str) -> str:
+    """Where ``replace_table`` keeps the table ``name``."""
+    return f"{output_dir.rstrip('/')}/table={name}"
+
+
+def replace_table(df: DataFrame, output_dir: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Write ``df`` as the table ``name`` in place of its last run; returns the table read back.
+
+    The table is one partition of ``output_dir``, and Spark's dynamic overwrite replaces just that partition
+    at the job's commit.  DataFrames read from the earlier run can't be used any more.
+    """
+    spark, folder = df.sparkSession, table_folder(output_dir, name)
+    before = file_names(spark, folder)
+    writer = df.withColumn("table", F.lit(name)).write.format(fmt).options(**options)
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("table").mode("overwrite").save(output_dir)
+    if file_names(spark, folder) == before:  # without rows there was no partition to swap in; each write names its files anew
+        df.limit(0).write.format(fmt).options(**options).mode("overwrite").save(folder)
+    return spark.read.format(fmt).options(**options).schema(df.schema).load(folder)
+
+
+def replace_csv(df: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Write ``df`` as CSV in place of its last run; returns what a reader with the same column types gets.
+
+    All texts come back as they were, line breaks, quotes, backslashes and blanks included, but for the empty text:
+    an empty field means a missing value.
+    """
+    return replace_table(df, output_dir, name, "csv", maxRecordsPerFile=str(CSV_ROWS_PER_FILE), **EXACT_CSV)
+
+
 # ---------------------------------------------------------------- micro-batch output
 
 

@@ -20,10 +20,11 @@ from rosterlens.operators import (
     movement,
     profile,
     reasons,
+    retention,
     scores,
 )
 from rosterlens.plans import catalog
-from rosterlens.sources import workbooks
+from rosterlens.sources import redelivered, workbooks
 from tests.conftest import assert_same_rows, duck_over
 
 CASES = {
@@ -94,6 +95,10 @@ CASES = {
     "employee_directory": (catalog.employee_directory, directory.EMPLOYEE_DIRECTORY_SQL),
     "directory_count": (catalog.directory_count, directory.DIRECTORY_COUNT_SQL),
     "filter_options": (catalog.filter_options, directory.FILTER_OPTIONS_SQL),
+    "turnover_risk_groups": (catalog.turnover_risk_groups, retention.TURNOVER_RISK_GROUPS_SQL),
+    "retention_curves": (catalog.retention_curves, retention.RETENTION_CURVES_SQL),
+    "headcount_bridge": (catalog.headcount_bridge, retention.HEADCOUNT_BRIDGE_SQL),
+    "redelivered_exports": (catalog.redelivered_exports, redelivered.REDELIVERED_EXPORTS_SQL),
     "employee_details": (catalog.employee_details, directory.EMPLOYEE_DETAILS_SQL),
 }
 
