@@ -15,11 +15,15 @@ def employee_master(combined: DataFrame) -> DataFrame:
     """One row per non-null EmpID of the combined record table.
 
     A field holds the value that all non-null occurrences share; where they differ it is null and the field is
-    listed in ``conflicts``.  The smallest and largest value of a field tell both, so every record is read once,
-    in any order, and an employee number shared by many rows is combined before the shuffle.
+    listed in ``conflicts``.  Most employees have one record, which is its own master record.  The others are compared by
+    the smallest and largest value of each field, in any order; a number shared by many rows is combined before the shuffle.
     """
+    known = combined.where(F.col(ID).isNotNull())
+    shared = known.groupBy(ID).agg(F.count(F.lit(1)).alias("records")).where("records > 1").select(ID)
+    alone = known.join(shared, ID, "left_anti").select(
+        ID, F.lit(1).cast("long").alias("records"), F.array("source").alias("sources"), F.array().cast("array<string>").alias("conflicts"), *FIELDS)
     bounds = [f(c).alias(f"{side}_{c}") for c in FIELDS for side, f in (("min", F.min), ("max", F.max))]
-    grouped = combined.where(F.col(ID).isNotNull()).groupBy(ID).agg(
+    grouped = known.join(shared, ID, "left_semi").groupBy(ID).agg(
         F.count(F.lit(1)).alias("records"), F.array_sort(F.collect_set("source")).alias("sources"), *bounds)
 
     def differs(c):
@@ -27,7 +31,7 @@ def employee_master(combined: DataFrame) -> DataFrame:
 
     conflicts = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in sorted(FIELDS)]))
     agreed = [F.when(~differs(c), F.col(f"min_{c}")).alias(c) for c in FIELDS]
-    return grouped.select(ID, "records", "sources", conflicts.alias("conflicts"), *agreed)
+    return alone.unionByName(grouped.select(ID, "records", "sources", conflicts.alias("conflicts"), *agreed))
 
 
 def records_without_id(combined: DataFrame) -> DataFrame:
