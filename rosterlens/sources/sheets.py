@@ -76,21 +76,26 @@ def _field_text_sql(name: str) -> str:
     return f"nullif(try_element_at(_fields, {_pos(name)}), '')"
 
 
-def parse_with_headers(data: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed records and quarantined lines for data lines whose header is known.
+def typed_fields() -> list[str]:
+    """SQL for the record fields of a split line next to its file's header."""
+    return [f"{typed_sql(_field_text_sql(name), dtype)} AS `{name}`" for name, dtype in RECORD_FIELDS]
 
-    A line with exactly as many fields as its header gives one record; any
-    other line is quarantined with the reason.
+
+def judged_lines(data: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
+    """Data lines next to their file's header, with the ``reason`` to quarantine them; null for a good line.
+
+    A good line has exactly as many fields as its header.
     """
-    joined = data.join(headers, "file_name", "inner")
-    ok = F.size("_fields") == F.col("_n_fields")
-    records = joined.where(ok).selectExpr(
-        "file_name", "line_no",
-        *[f"{typed_sql(_field_text_sql(name), dtype)} AS `{name}`" for name, dtype in RECORD_FIELDS],
-    )
-    reason = F.format_string("expected %d fields, found %d", F.col("_n_fields"), F.size("_fields"))
-    bad = joined.where(~ok).select("file_name", "line_no", "line", reason.alias("reason"))
-    return records, bad
+    found = F.size("_fields")
+    wrong = F.when(found != F.col("_n_fields"), F.format_string("expected %d fields, found %d", F.col("_n_fields"), found))
+    return data.join(headers, "file_name", how).withColumn("reason", F.when(F.col("_n_fields").isNull(), F.lit("no header")).otherwise(wrong))
+
+
+def parse_with_headers(data: DataFrame, headers: DataFrame, how: str = "inner") -> tuple[DataFrame, DataFrame]:
+    """Typed records and quarantined lines; lines without a header are left out, or quarantined if ``how`` is ``left``."""
+    judged = judged_lines(data, headers, how)
+    records = judged.where("reason is null").selectExpr(*KEY, *typed_fields())
+    return records, judged.where("reason is not null").select(*QUARANTINE_COLUMNS)
 
 
 def load_sheet_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,20 +104,27 @@ def load_sheet_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Lines of files without a header line are quarantined as ``no header``.
     """
     lines = distinct_lines(lines)
-    headers = header_positions(lines)
-    data = data_lines(lines)
-    records, bad = parse_with_headers(data, headers)
-    orphans = data.join(headers.select("file_name"), "file_name", "left_anti").select(
-        "file_name", "line_no", "line", F.lit("no header").alias("reason"))
-    return records, bad.unionByName(orphans)
+    return parse_with_headers(data_lines(lines), header_positions(lines), "left")
 
 
 def run_sheet_exports(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
-    """Load the exports and write the records and quarantine tables; returns the written records.
+    """Load the exports and write records and quarantine; returns the written records.
 
-    Each run writes new folders (see ``sinks``), so a stopped run leaves nothing
-    that readers would pick up, and a rerun never duplicates rows.
+    Both are parts of one run, written in one pass over the lines, and readers see them together once the whole run
+    has committed.  A stopped run changes nothing, and a rerun never duplicates rows.
     """
-    records, bad = load_sheet_exports(lines)
-    sinks.write_run(bad, f"{output_dir}/sheet_quarantine")  # first, so that new records never stand beside an old quarantine
-    return sinks.write_table(records, f"{output_dir}/sheet_records")
+    lines = distinct_lines(lines)
+    judged = judged_lines(data_lines(lines), header_positions(lines))
+    rows = judged.selectExpr(*KEY, "if(reason is null, null, line) AS line", "reason", *typed_fields(),
+                             "if(reason is null, 'records', 'quarantine') AS part")
+    sinks.write_run(rows, f"{output_dir}/sheet_exports", partition_by="part")
+    return written_exports(spark, output_dir)[0]
+
+
+def written_exports(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The records and the quarantined lines of the newest run."""
+    fields = [(n, t) for n, t in (("file_name", "string"), ("line_no", "bigint"), ("line", "string"), ("reason", "string"))]
+    fields += [(f"`{n}`", t.simpleString()) for n, t in RECORD_FIELDS] + [("part", "string")]
+    rows = sinks.read_latest(spark, f"{output_dir}/sheet_exports", schema=", ".join(f"{n} {t}" for n, t in fields))
+    records = rows.where("part = 'records'").select(*KEY, *[n for n, _ in RECORD_FIELDS])
+    return records, rows.where("part = 'quarantine'").select(*QUARANTINE_COLUMNS)

@@ -69,10 +69,11 @@ def committed_children(spark: SparkSession, folder: str, prefix: str, marker: st
     return sorted(names)
 
 
-def write_run(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as a new run of the table; returns the run folder."""
+def write_run(df: DataFrame, table_dir: str, fmt: str = "parquet", partition_by: str | None = None, **options) -> str:
+    """Write ``df`` as a new run of the table, in parts by the column ``partition_by`` if given; returns the run folder."""
     run_dir = f"{table_dir.rstrip('/')}/{new_run_name()}"
-    df.write.mode("errorifexists").format(fmt).options(**options).save(run_dir)
+    writer = df.write.mode("errorifexists").format(fmt).options(**options)
+    (writer.partitionBy(partition_by) if partition_by else writer).save(run_dir)
     return run_dir
 
 
@@ -211,3 +212,13 @@ def read_batches(spark: SparkSession, table_dir: str, schema, upto: int | None =
     df = spark.read.schema(schema).parquet(*paths)
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/", 1).cast("long")
     return df.withColumn("batch", batch)
+
+
+def read_last_batch(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The rows of the newest committed micro-batch only; empty when there is none."""
+    numbers = sorted((int(n.split("=", 1)[1]) for n in file_names(spark, table_dir) if n.startswith("batch=")), reverse=True)
+    for number in numbers:
+        attempts = committed_children(spark, f"{table_dir.rstrip('/')}/batch={number}", "attempt=")
+        if attempts:
+            return spark.read.schema(schema).parquet(attempts[0])
+    return spark.createDataFrame([], schema)

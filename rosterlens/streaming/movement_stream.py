@@ -4,10 +4,10 @@ Each arriving record is cleaned and turned into its movement events; a
 stateful aggregation keeps one running count per (month, metric).  There is
 no watermark: events may arrive arbitrarily late and none is dropped.  The
 state holds one row per month and metric, so it is bounded by the calendar,
-not by the data.  Each micro-batch's updated counts are written once per
-batch id (a replayed batch is skipped), and the current table is the latest
-count of every key, so a restart from the checkpoint neither loses nor double
-counts anything.
+not by the data.  Each micro-batch writes all counts, once per batch id (a
+replayed batch is skipped), and the current table is what the latest batch
+wrote.  So a restart from the checkpoint neither loses nor double counts
+anything, and reading the result costs the same after any number of batches.
 """
 
 from __future__ import annotations
@@ -38,10 +38,8 @@ def running_movement_counts(records: DataFrame, grain: str = "M") -> DataFrame:
 
 
 def current_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """The result table: for every key, the count written by the latest batch that updated it."""
-    updates = sinks.read_batches(spark, updates_dir, COUNT_SCHEMA)
-    return updates.groupBy("period", "Metric").agg(
-        F.max_by("count", "batch").cast("long").alias("count"))
+    """The result table: all counts as of the latest batch."""
+    return sinks.read_last_batch(spark, updates_dir, COUNT_SCHEMA)
 
 
 def start_movement_counts(spark: SparkSession, records: DataFrame, base_dir: str, grain: str = "M",
@@ -49,13 +47,13 @@ def start_movement_counts(spark: SparkSession, records: DataFrame, base_dir: str
     """Start the query; returns the StreamingQuery.  Progress lives in ``base_dir/checkpoint``."""
     updates_dir = f"{base_dir}/updates"
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch_once(batch.select("period", "Metric", F.col("count").cast("long")), updates_dir, batch_id)
 
     writer = (
         running_movement_counts(records, grain).writeStream
-        .outputMode("update")
-        .foreachBatch(write_updates)
+        .outputMode("complete")
+        .foreachBatch(write_counts)
         .option("checkpointLocation", f"{base_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

@@ -94,6 +94,18 @@ def quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{base_dir}/quarantine", QUARANTINE_SCHEMA).drop("batch")
 
 
+def held_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data lines whose file's header hasn't arrived: neither in the records nor in the quarantine.
+
+    A header counts once the batch that brought it has written the records of the lines that waited for it.
+    """
+    finished = max((int(n.split("=", 1)[1]) for n in sinks.file_names(spark, f"{base_dir}/quarantine")
+                    if n.startswith("batch=") and sinks.batch_committed(spark, f"{base_dir}/quarantine", int(n.split("=", 1)[1]))), default=-1)
+    headers = sinks.read_batches(spark, f"{base_dir}/headers", HEADER_SCHEMA, upto=finished)
+    waiting = sinks.read_batches(spark, f"{base_dir}/pending", PENDING_SCHEMA, upto=finished)
+    return waiting.join(headers.select("file_name"), "file_name", "left_anti").select("file_name", "line_no", "line")
+
+
 def stream_sheet_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest every line file available now and return the records written so far."""
     out = output_dir or sinks.default_output_dir(spark)

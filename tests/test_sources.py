@@ -11,12 +11,13 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlens.schema import RECORD_COLUMNS, RECORD_FIELDS, RECORD_TYPES
 from rosterlens.sources import combine, sinks, workbooks
 from rosterlens.sources.records import read_employee_records, read_table
-from rosterlens.sources.sheets import load_sheet_exports
+from rosterlens.sources.sheets import load_sheet_exports, run_sheet_exports, written_exports
 
 LINE_SCHEMA = "file_name string, line_no long, line string"
 
@@ -247,3 +248,19 @@ def test_read_csv_with_schema_and_inferred(spark):
     assert sorted(tuple(r) for r in typed.collect()) == sorted(tuple(r) for r in df.collect())
     inferred = sinks.read_csv(spark, run)
     assert dict(inferred.dtypes) == {"name": "string", "n": "int", "pay": "double"}
+
+
+def test_records_and_quarantine_appear_together(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up lines: the first delivery has a malformed line, the second has none.
+    rows = [("f", 1, "EmpID,Sex"), ("f", 2, "5,F"), ("f", 3, "6"), ("g", 2, "x")]
+    schema = "file_name string, line_no long, line string"
+    run_sheet_exports(spark, spark.createDataFrame(rows, schema), out)
+    records, bad = written_exports(spark, out)
+    assert [(r.file_name, r.line_no, r.EmpID, r.Sex) for r in records.collect()] == [("f", 2, 5, "F")]
+    assert sorted(map(tuple, bad.collect())) == [("f", 3, "6", "expected 2 fields, found 1"), ("g", 2, "x", "no header")]
+    with pytest.raises(Exception, match="made to fail"):
+        run_sheet_exports(spark, spark.createDataFrame(rows[:2], schema).withColumn("line", F.raise_error(F.lit("made to fail"))), out)
+    assert [df.count() for df in written_exports(spark, out)] == [1, 2]
+    assert run_sheet_exports(spark, spark.createDataFrame(rows[:2], schema), out).count() == 1
+    assert [df.count() for df in written_exports(spark, out)] == [1, 0]

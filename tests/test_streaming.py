@@ -48,6 +48,7 @@ def test_sheet_ingest_holds_lines_until_their_header(spark, small_dir, scratch):
     base = scratch + "/out"
     source = stream_table(spark, scratch, "sheet_lines", sheet_stream.LINE_SCHEMA)
     sheet_stream.start_sheet_ingest(spark, source, base).awaitTermination()
+    assert sheet_stream.held_lines(spark, base).count() == 0
     # Stop here and restart later with more files: progress resumes from the checkpoint.
     _drop(lines.where(~first_files & (F.col("line_no") > 1)), scratch, "sheet_lines", 3)
     _drop(lines.where(first_files & (F.col("line_no") < 4)), scratch, "sheet_lines", 4)
@@ -61,6 +62,26 @@ def test_sheet_ingest_holds_lines_until_their_header(spark, small_dir, scratch):
     assert_same_rows(got_bad, bad.toPandas())
 
 
+def test_every_line_is_in_one_place(spark, scratch):
+    """Made-up lines: one file's header comes late, another's never."""
+    def lines(*rows):
+        return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+    def places():
+        source = stream_table(spark, scratch, "sheet_lines", sheet_stream.LINE_SCHEMA)
+        sheet_stream.start_sheet_ingest(spark, source, base).awaitTermination()
+        frames = (sheet_stream.ingested_records(spark, base), sheet_stream.quarantined_lines(spark, base), sheet_stream.held_lines(spark, base))
+        return [sorted((r.file_name, r.line_no) for r in df.select("file_name", "line_no").collect()) for df in frames]
+
+    base = scratch + "/out"
+    _drop(lines(("late", 2, "7"), ("late", 3, "7,8"), ("never", 2, "1"), ("late", 4, "")), scratch, "sheet_lines", 1)
+    assert places() == [[], [], [("late", 2), ("late", 3), ("never", 2)]]
+    _drop(lines(("late", 1, "EmpID"), ("never", 3, "2")), scratch, "sheet_lines", 2)
+    assert places() == [[("late", 2)], [("late", 3)], [("never", 2), ("never", 3)]]
+    _drop(lines(("never", 1, "EmpID"), ("never", 2, "1")), scratch, "sheet_lines", 3)
+    assert places() == [[("late", 2), ("never", 2), ("never", 3)], [("late", 3)], []]
+
+
 def test_sheet_ingest_job_matches_batch(spark, small_dir, scratch):
     got = sheet_stream.stream_sheet_ingest(spark, small_dir, output_dir=scratch).toPandas()
     records, _ = load_sheet_exports(read_table(spark, small_dir, "sheet_lines"))
@@ -85,5 +106,6 @@ def test_movement_stream_counts_late_events_once(spark, small_dir, scratch):
 
     everything = raw.unionByName(raw.where(F.col("EmpID") % 7 == 0))
     expected = movement_counts(clean_employees(everything), "M").toPandas()
-    got = movement_stream.current_counts(spark, base + "/updates").select("period", "Metric", "count").toPandas()
-    assert_same_rows(got, expected)
+    current = movement_stream.current_counts(spark, base + "/updates")
+    assert_same_rows(current.select("period", "Metric", "count").toPandas(), expected)
+    assert len({f.rsplit("/", 2)[0] for f in current.inputFiles()}) == 1  # only the last batch is read
