@@ -9,6 +9,7 @@ later questions about budgets and truncation without encoding anything again.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -16,6 +17,7 @@ from array import array
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -48,12 +50,16 @@ class PrefixCounter:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.rank = {tuple(p): i for i, p in enumerate(pairs)}
         self.tokens = set(spec["model"]["vocab"])
-        self.longest = max(map(len, self.tokens))
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.split_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.letters = byte_letters()
         self.made = {a + b: (i, (a, b)) for (a, b), i in self.rank.items()}
         self.whole = {t for t in self.tokens if self.merge(t) == [t]}
+        self.endings = ahocorasick.Automaton()
+        for token in self.whole:
+            self.endings.add_word(token, token)
+        self.endings.make_automaton()
+        self.apart = lru_cache(maxsize=1 << 18)(self.stays_apart)  # the same tokens meet over and over
         self.words = ChunkTable(lambda words: map(self.count_word, words), max_chunks=500_000)
 
     def merge(self, letters: str) -> list[str]:
@@ -89,16 +95,15 @@ class PrefixCounter:
             return [1, 2, 1]  # cut short, it's no contraction and splits behind the apostrophe
         data = word.encode("utf-8", "surrogatepass")
         text = data.decode("latin-1").translate(self.letters)
-        last, count, whole, longest = [""], [0], self.whole, self.longest
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - longest), end):
-                token = text[start:end]
-                if token in whole and (not start or self.stays_apart(last[start], token)):
+        last, count = [""], [0]
+        for at, token in self.endings.iter(text):  # every token that ends at each byte, in the order of these bytes
+            if at + 1 == len(last):
+                before = at + 1 - len(token)
+                if not before or self.apart(last[before], token):
                     last.append(token)
-                    count.append(count[start] + 1)
-                    break
-            else:
-                raise ValueError(f"no token ends {word[:50]!r}")
+                    count.append(count[before] + 1)
+        if len(last) <= len(text):
+            raise ValueError(f"no token ends {word[:50]!r}")
         if len(data) == len(word):
             return count[1:]
         return [count[i] for i in range(1, len(data) + 1) if i == len(data) or data[i] & 0xC0 != 0x80]
@@ -134,7 +139,15 @@ class PrefixCounter:
 @lru_cache(maxsize=2)
 def step_table(path: str) -> ChunkTable:
     counter = PrefixCounter(path)
-    return ChunkTable(lambda chunks: map(counter.steps, chunks))
+
+    def compute(chunks):
+        gc.disable()  # counting makes many small objects but no cycles, and looking for some took nearly half of the time
+        try:
+            return list(map(counter.steps, chunks))
+        finally:
+            gc.enable()
+
+    return ChunkTable(compute)
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
