@@ -80,6 +80,7 @@ def token_table(path: str) -> ChunkTable:
 
     A word that ends in marks is put together from its two parts, so that each is encoded once.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads for single words cost more than they save
     tokenizer = Tokenizer.from_file(path)
 
     def encode(parts):
