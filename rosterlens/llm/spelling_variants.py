@@ -8,30 +8,57 @@ two integers, whatever the length of the words.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable
 from functools import partial
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-#: A word is an unbroken run of these letters.
-LETTERS = "[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: What a word may consist of, after A to Z are in lower case; a word is an unbroken run of these letters.
+LETTER = "[a-zÀ-ÿ]"
 
 
-def lower_ascii(word: Column) -> Column:
-    """The word with A to Z in lower case and all other letters as they are."""
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(F.translate(word, UPPER, LOWER))
+def lower_ascii(text: str) -> str:
+    """The text with A to Z in lower case and all other letters as they are."""
+    return text.encode("utf-8", "replace").lower().decode("utf-8")
 
 
-def count_words(docs: DataFrame, text_col: str = "text", min_chars: int = 5, min_count: int = 3) -> DataFrame:
-    """Distinct words (word, n) of at least min_chars letters and min_count occurrences in all texts together."""
-    runs = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(LETTERS), F.lit(0))).alias("run"))
-    words = runs.where(F.length("run") >= min_chars).select(lower_ascii(F.col("run")).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 200) -> Iterable[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few texts as Python strings."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
+def count_words(docs: DataFrame, text_col: str = "text", min_chars: int = 5, min_count: int = 3, held: int = 200_000) -> DataFrame:
+    """Distinct words (word, n) of at least min_chars letters and min_count occurrences in all texts together.
+
+    Each task adds up its own words and passes them on when it holds so many.
+    """
+    find = re.compile(f"{LETTER}{{{min_chars},}}").findall
+
+    def run(batches):
+        counts = Counter()
+
+        def passed_on():
+            columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names=["word", "n"])
+
+        for texts in few_rows(batches):
+            for text in texts.column(0).to_pylist():
+                counts.update(find(lower_ascii(text or "")))
+                if len(counts) > held:
+                    yield passed_on()
+                    counts.clear()
+        yield passed_on()
+
+    counted = docs.select(text_col).mapInArrow(run, "word string, n bigint")
+    return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def shared_letters(a: str, b: str) -> int:

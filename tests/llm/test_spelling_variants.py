@@ -8,7 +8,7 @@ import pytest
 from rosterlens.llm import spelling_variants
 from tests.llm.odd_texts import TEXTS
 
-LOWER = str.maketrans(spelling_variants.UPPER, spelling_variants.LOWER)
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def near(a, b):
@@ -20,7 +20,7 @@ def near(a, b):
 
 
 def expected(texts, min_chars=5, min_count=3, ratio=2):
-    words = Counter(w.translate(LOWER) for t in texts for w in re.findall(spelling_variants.LETTERS, t or ""))
+    words = Counter(w.translate(LOWER) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
     words = {w: n for w, n in words.items() if len(w) >= min_chars and n >= min_count}
     partners = {w: [v for v in words if near(w, v)] for w in words}
     form = {}
