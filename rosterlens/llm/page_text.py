@@ -1,17 +1,20 @@
 """Main text of web pages, by comparing pages of the same host.
 
-Pages are range-sorted by host, so that neighbours mostly share a template. Each page's tree of elements is aligned
-with a page of its host by simple tree matching. Aligned nodes with the same text belong to the template; text that differs
-fills a slot. The element that holds most of the differing text is the host's content element.
-Its text blocks and those of all other slots, page furniture aside, are the page's main text.
+A few pages of each host are its references. Each page's tree of elements is aligned with them by simple tree matching.
+Aligned nodes that mostly have the same text belong to the template; text that differs fills a slot. The element that holds
+most of the differing text is the page's content element. Its text blocks and those of all other slots, page furniture aside,
+are the page's main text. References depend on the pages alone, so any partitioning gives the same texts.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
+import zlib
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -38,35 +41,48 @@ ENDS_ITSELF = {
     "th": {"tr", "table"},
 }
 ASIDE_TAGS = {"nav", "footer", "aside", "menu", "dialog"}
-#: Elements of these tags and names are page furniture where their text is the same on other pages or they stand outside the content.
+#: Names of blocks that hold readers' comments.
+COMMENT_NAMES = re.compile(
+    r"(?:(?:user|reader|page|post|article)[_-])?comments?(?:[_-]?(?:area|box|container|form|list|section|thread|wrapper))?|respond|disqus[\w-]*", re.I
+)
+#: Elements of these tags and names are page furniture, unless they hold most of the page's text.
 FURNITURE_TAGS = {"header", "form"}
 FURNITURE_NAMES = re.compile(
     r"(?:(?:site|page|post|main|top|bottom|left|right|global)[_-])?"
     r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|widget|nav\w*|menu|breadcrumbs?|masthead|header|footer|"
-    r"comments?|respond|disqus\w*|cookies?|consent|notice|alert|pop-?up|modal|newsletter|subscribe|share|social|related|login|"
+    r"cookies?|consent|notice|alert|pop-?up|modal|newsletter|subscribe|share|social|related|login|"
     r"search|complementary|contentinfo)"
     r"(?:[_-](?:area|bar|box|buttons?|container|form|icons?|links?|list|menu|notice|posts?|section|wrapper))?",
     re.I,
 )
+#: Furniture that may be part of an article, such as its headline: left out only where other pages have the same text.
+MAYBE_CONTENT = re.compile(r"(?:(?:page|post|main)[_-])?(?:header|notice|alert|widget)(?:[_-]\w+)?", re.I)
 #: An element with so much of the differing text holds the content, whatever its name.
 MOST = 0.8
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+DIGITS = re.compile(r"\d+")
+#: Elements whose names say nothing about furniture; those of headings often repeat their text.
+UNNAMED = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: Ends the names of elements that may be page furniture.
 FURNITURE = " (furniture)"
 
 
 class Element:
-    __slots__ = ("tag", "name", "aside", "furniture", "text", "children")
+    """An element of a page. Those aside are never read; furniture is left out, if firm whatever its text."""
+
+    __slots__ = ("tag", "name", "aside", "furniture", "firm", "text", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
         names = [next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes)] if attributes else []
+        words = [n for v in names for n in v.split()] if tag not in UNNAMED else []
+        telling = [n for n in words if FURNITURE_NAMES.fullmatch(n)]
         self.tag = tag
-        self.name = f"{tag}.{names[0].split(' ')[0]}" if names else tag
-        self.aside = tag in ASIDE_TAGS
-        named = tag not in ("html", "body", "main", "article") and any(FURNITURE_NAMES.fullmatch(n) for v in names for n in v.split())
-        self.furniture = tag in FURNITURE_TAGS or named
+        self.name = f"{tag}.{DIGITS.sub('0', names[0].split(' ')[0])}" if names else tag
+        self.aside = tag in ASIDE_TAGS or tag in BLOCKS and any(map(COMMENT_NAMES.fullmatch, words))
+        self.furniture = tag in FURNITURE_TAGS or bool(telling)
+        self.firm = tag == "form" or tag in BLOCKS and any(not MAYBE_CONTENT.fullmatch(n) for n in telling)
         if self.furniture:
             self.name += FURNITURE
         self.text = None  # hash of a piece of furniture's text
@@ -152,6 +168,11 @@ def is_node(element: Element) -> bool:
     return element.tag in CONTAINERS or element.furniture
 
 
+def text_hash(text: str) -> int:
+    """The same number in every process."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+
+
 def outline(element: Element, path: tuple = ()) -> tuple[tuple, list]:
     """The containers' names as nested tuples, and for each in the same order its path, own text's hash and length.
 
@@ -164,7 +185,7 @@ def outline(element: Element, path: tuple = ()) -> tuple[tuple, list]:
             texts.append(child)
         elif is_node(child) and not child.aside:
             if child.furniture:
-                child.text = hash(" ".join(blocks(child, stands_aside)))
+                child.text = text_hash(" ".join(blocks(child, stands_aside)))
             shape, nodes = outline(child, path)
             if not (shapes and shapes[-1] == shape):
                 shapes.append(shape)
@@ -174,7 +195,7 @@ def outline(element: Element, path: tuple = ()) -> tuple[tuple, list]:
         elif not child.aside:
             texts += blocks(child, stands_aside)
     text = " ".join(" ".join(texts).split())
-    own.append((path, hash(text), len(text)))
+    own.append((path, text_hash(text), len(text)))
     return (element.name, *shapes), own + [n for nodes in below for n in nodes]
 
 
@@ -200,12 +221,16 @@ def match_trees(a: tuple, b: tuple) -> tuple[tuple[int, int], ...]:
     return ((0, 0), *best[-1][-1])
 
 
-def differing_text(page: tuple, other: tuple | None) -> Counter:
-    """Length of the text by container path that isn't the same in the aligned node of the other page."""
-    same = {i for i, j in match_trees(page[0], other[0]) if page[1][i][1] == other[1][j][1]} if other else set()
+def differing_text(page: tuple, others: Iterable[tuple]) -> Counter:
+    """Length of the page's text by container path, without nodes whose text is the same in most aligned nodes of the others."""
+    aligned, same = Counter(), Counter()
+    for other in others:
+        for i, j in match_trees(page[0], other[0]):
+            aligned[i] += 1
+            same[i] += page[1][i][1] == other[1][j][1]
     lengths = Counter()
     for i, (path, _, n) in enumerate(page[1]):
-        if i not in same and n:
+        if n and 2 * same[i] <= aligned[i]:
             lengths[path] += n
     return lengths
 
@@ -219,33 +244,42 @@ def with_containers(lengths: Counter) -> Counter:
     return sums
 
 
-def content_paths(lengths: Counter) -> tuple[tuple, set[tuple]]:
-    """The path of the content element, and those of the other slots that aren't page furniture.
+def content_paths(lengths: Counter) -> tuple[tuple, set[tuple], set[tuple]]:
+    """The path of the content element, those of the other slots that aren't page furniture, and those of furniture that holds the content.
 
     The content element is the deepest container with most of the differing text, or the article or main part around it,
     which then holds all of the content.
     """
     sums = with_containers(lengths)
     least = MOST * sums[("#root",)]
+    holders = {p for p, n in sums.items() if p[-1].endswith(FURNITURE) and n >= least}
 
     def is_content(path):
-        return all(not name.endswith(FURNITURE) or sums[path[:depth]] >= least for depth, name in enumerate(path, 1))
+        return all(not name.endswith(FURNITURE) or path[:depth] in holders for depth, name in enumerate(path, 1))
 
-    slots = Counter({p: n for p, n in lengths.items() if is_content(p)}) or lengths
+    slots = Counter({p: n for p, n in lengths.items() if is_content(p)})
     sums = with_containers(slots)
     path = max((p for p, n in sums.items() if n >= MOST * sums[("#root",)]), key=len, default=("#root",))
     for depth, name in enumerate(path):
         if name.split(".")[0] in ("article", "main"):
-            return path[: depth + 1], set()
-    return path, set(slots)
+            return path[: depth + 1], set(), holders
+    return path, set(slots), holders
 
 
-def content_blocks(tree: Element, content: tuple, slots: set[tuple], repeated: set[int]) -> list[str]:
-    """Text blocks of the content element and the slots in page order, without furniture whose text is repeated on other pages."""
+def content_blocks(tree: Element, content: tuple, slots: set[tuple], holders: set[tuple], is_template: Callable[[Element], bool]) -> list[str]:
+    """Text blocks of the content element and the slots in page order, without furniture that is firm or part of the template."""
     leading = {p[:depth] for p in (content, *slots) for depth in range(1, len(p) + 1)}
+    kept = set()
+
+    def keep_holders(element, path):
+        for child in element.children:
+            if isinstance(child, Element) and any(h[: len(path) + 1] == (*path, child.name) for h in holders):
+                if (*path, child.name) in holders:
+                    kept.add(id(child))
+                keep_holders(child, (*path, child.name))
 
     def left_out(element):
-        return element.aside or element.furniture and element.text in repeated
+        return element.aside or element.furniture and id(element) not in kept and (element.firm or is_template(element))
 
     def below(element, path):
         if path == content:
@@ -266,27 +300,10 @@ def content_blocks(tree: Element, content: tuple, slots: set[tuple], repeated: s
         end_own()
         return found
 
+    keep_holders(tree, (tree.name,))
     return below(tree, (tree.name,))
 
 
-def main_texts(pages: list[str], learned: Counter, repeated: set[int]) -> list[str]:
-    """Main texts of pages of one host; learned gathers where the host's texts differ, repeated has the last pages' common furniture."""
-    trees = [parse(p) for p in pages]
-    outlines = [outline(t) for t in trees]
-    for i, page in enumerate(outlines):
-        learned.update(differing_text(page, outlines[i - 1] if len(outlines) > 1 else None))
-    seen = Counter(h for tree in dict(zip(pages, trees)).values() for h in furniture_texts(tree))
-    here = {h for h, n in seen.items() if n > 1 or h in repeated}
-    usual = content_paths(learned)
-    texts = []
-    for tree, page in zip(trees, outlines):
-        found = content_blocks(tree, *usual, here) or content_blocks(tree, *content_paths(differing_text(page, None)), here)
-        texts.append("\n".join(found))
-    repeated.clear()
-    repeated.update(here)
-    return texts
-
-
 def furniture_texts(tree: Element) -> set[int]:
     found, to_do = set(), [tree]
     while to_do:
@@ -297,34 +314,78 @@ def furniture_texts(tree: Element) -> set[int]:
     return found
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", at_once: int = 50) -> DataFrame:
+def reference(html: str) -> bytes:
+    """What other pages are compared with: the page's outline and the hashes of its furniture's texts."""
+    tree = parse(html)
+    return zlib.compress(pickle.dumps((*outline(tree), furniture_texts(tree))), 1)
+
+
+@lru_cache(maxsize=2000)
+def read_reference(data: bytes) -> tuple:
+    return pickle.loads(zlib.decompress(data))
+
+
+def main_text(html: str, references: Iterable[bytes]) -> str:
+    """The page's main text, given references of its host; those with the page's own text don't count."""
+    tree = parse(html)
+    page = outline(tree)
+    others = [r for r in map(read_reference, references) if r[1] != page[1]]
+    repeated = set().union(*(r[2] for r in others))
+    for compared in (others, ()) if others else ((),):
+        content, slots, holders = content_paths(differing_text(page, compared))
+        in_article = any(name.split(".")[0] in ("article", "main") for name in content)
+
+        def is_template(element):
+            return element.text in repeated or not others and not in_article
+
+        if found := content_blocks(tree, content, slots, holders, is_template):
+            return "\n".join(found)
+    return ""
+
+
+def host_references(pages: DataFrame, per_host: int) -> DataFrame:
+    """__host and its references: of the pages in each of per_host hash ranges, the one of least hash.
+
+    Tasks send on only the least of each batch, so a host of any size costs few rows.
+    """
+    keyed = pages.select("__host", "__html", F.xxhash64("__html").alias("key"))
+
+    def run(batches):
+        for batch in batches:
+            least: dict[tuple[str, int], tuple[int, int]] = {}
+            for i, (host, key) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
+                place = host, key % per_host
+                least[place] = min(least.get(place, (key, i)), (key, i))
+            rows = [(host, part, key, reference(batch.column(1)[i].as_py())) for (host, part), (key, i) in least.items()]
+            columns = zip(*rows) if rows else [[]] * 4
+            types = (pa.string(), pa.int32(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["__host", "part", "key", "page"])
+
+    found = keyed.mapInArrow(run, "__host string, part int, key bigint, page binary")
+    return found.groupBy("__host", "part").agg(F.min_by("page", "key").alias("page")).groupBy("__host").agg(F.collect_list("page").alias("__references"))
+
+
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", per_host: int = 8) -> DataFrame:
     """id, url and text: each page's main text, its blocks joined by line feeds; empty if there is none.
 
-    White space inside a block becomes one space. Pages of a host are compared at_once at a time, in order of their
-    ids, so a host of any size needs no more memory; what differed before counts for later ones. Null html gives the empty text; pages without a host are compared
-    with each other. Other columns aren't returned.
+    White space inside a block becomes one space. Every page is compared with at most per_host references of its host. They
+    are small and joined by host: adaptive execution broadcasts them below its threshold, and splits the pages of a hot host
+    beyond it. Null html gives the empty text; pages without a host are compared with each other. Repeated rows give the same
+    text again. Other columns aren't returned.
     """
-    rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col), F.regexp_extract(F.lower(url_col), r"^\w+://([^/?#]+)", 1).alias("__host"))
-    rows = rows.repartitionByRange("__host", id_col).sortWithinPartitions("__host", id_col, html_col)
-    fields = [rows.schema[id_col], rows.schema[url_col]]
-    schema = f"`{id_col}` {fields[0].dataType.simpleString()}, `{url_col}` string, text string"
+    host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^\w+://([^/?#]+)", 1), F.lit(""))
+    rows = pages.select(F.col(id_col), F.col(url_col), F.coalesce(html_col, F.lit("")).alias("__html"), host.alias("__host"))
+    joined = rows.join(host_references(rows, per_host), "__host").select(id_col, url_col, "__html", "__references")
+    schema = f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, `{url_col}` string, text string"
 
     def run(batches):
-        host, learned, repeated = None, Counter(), set()
         for batch in batches:
-            hosts = [h or "" for h in batch.column(3).to_pylist()]
-            pages, texts, start = [h or "" for h in batch.column(2).to_pylist()], [], 0
-            while start < len(pages):
-                if hosts[start] != host:
-                    host, learned, repeated = hosts[start], Counter(), set()
-                stop = start + 1
-                while stop < len(pages) and stop < start + at_once and hosts[stop] == host:
-                    stop += 1
-                texts += main_texts(pages[start:stop], learned, repeated)
-                start = stop
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_col, url_col, "text"])
-
-    return rows.mapInArrow(run, schema)
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                texts = list(map(main_text, part.column(2).to_pylist(), part.column(3).to_pylist()))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], names=[id_col, url_col, "text"])
+
+    return joined.mapInArrow(run, schema)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """All pages here are made up for the tests."""
 
-from collections import Counter
-
 from rosterlens.llm import page_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p><p>x";</script></head><body>
@@ -23,7 +21,9 @@ def test_main_text_of_a_host(spark):
 
 
 def texts_of_host(page, n=6):
-    return page_text.main_texts([page.replace("{i}", str(i)) for i in range(n)], Counter(), set())
+    pages = [page.replace("{i}", str(i)) for i in range(n)]
+    references = list(map(page_text.reference, pages))
+    return [page_text.main_text(p, references) for p in pages]
 
 
 def test_names_that_only_contain_a_word_for_furniture_lose_nothing():
@@ -50,3 +50,27 @@ def test_tree_matching_keeps_order_and_parents():
 def test_deep_and_broken_pages():
     assert page_text.blocks(page_text.parse("<div>" * 5000 + "deep")) == ["deep"]
     assert page_text.blocks(page_text.parse('<a href="' * 2000)) is not None
+
+
+def test_comments_forms_and_menus_are_left_out_wherever_they_stand():
+    page = """<body><div class="navigation-bar"><div>Home</div><div>News of {i}</div></div><article><header><h1>Title {i}</h1></header><p>Text {i}.</p>
+    <div class="share">Share {i}</div><form><label>Write to author {i}</label></form>
+    <div class=comments><p>I like number {i}</p><p>""" + "So do I. " * 50 + "</p></div></article></body>"
+    for n in (1, 2, 6):
+        assert texts_of_host(page, n)[0] == "Title 0\nText 0."
+    parts = """<body><div class="navigation-bar"><a>Home</a></div><div class=a>First part.</div><div class=b>Second part.</div></body>"""
+    assert texts_of_host(parts, 1) == ["First part.\nSecond part."]
+    wrapped = "<body><main><form id=all><div class=text>All of page {i}.</div><div class=more>More of {i}.</div></form></main></body>"
+    assert texts_of_host(wrapped)[2] == "All of page 2.\nMore of 2."
+
+
+def test_any_partitioning_gives_the_same_texts(spark):
+    page = "<body><div>Site of all pages</div><div class=text><p>Text {i}.</div><div class=foot>Imprint</div></body>"
+    rows = [(i, "http://a.example/" + "x" * i, page.replace("{i}", str(i // 2))) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {n: {r.page_id: r.text for r in page_text.extract_text(pages.repartition(n)).collect()} for n in (1, 23)}
+    assert texts[1] == texts[23] == {i: f"Text {i // 2}." for i in range(40)}
+
+
+def test_no_pages(spark):
+    assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
