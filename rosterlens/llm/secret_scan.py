@@ -69,21 +69,16 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
                 pairs.append((m[1], m[4], start + m.start(group), start + m.end(group)))
         start += len(line) + 1
     where: dict[str, list[tuple[int, int]]] = {}
-    stands_for: dict[str, set[str]] = {}
+    taken_from: dict[str, set[str]] = {}
     for name, bare, a, b in pairs:
         if bare in assigned:
-            stands_for.setdefault(bare, set()).add(name)
+            taken_from.setdefault(name, set()).add(bare)
         else:
             where.setdefault(name, []).append((a, b))
+    weights = reaching_weights({*where, *taken_from}, taken_from)
     found = []
     for name, spans in where.items():
-        reached, to_do = {name}, [name]
-        while to_do:
-            for other in stands_for.get(to_do.pop(), ()):
-                if other not in reached:
-                    reached.add(other)
-                    to_do.append(other)
-        weight = max(map(name_weight, reached))
+        weight = weights.get(name, 0)
         for a, b in spans if weight else ():
             literal = text[a:b]
             if b - a >= 6 and not PLACEHOLDER.fullmatch(literal) and (weight == 2 or " " not in literal and looks_random(literal)):
@@ -91,6 +86,23 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def reaching_weights(names: set[str], taken_from: dict[str, set[str]]) -> dict[str, int]:
+    """The weight of the most telling name that each name's literal reaches, where there is one.
+
+    Goes back from the telling names, the most telling first, so each name is passed once.
+    """
+    weights: dict[str, int] = {}
+    own = {n: name_weight(n) for n in names}
+    for weight in sorted(TELLING, reverse=True):
+        to_do = [n for n, w in own.items() if w == weight]
+        while to_do:
+            name = to_do.pop()
+            if name not in weights:
+                weights[name] = weight
+                to_do += taken_from.get(name, ())
+    return weights
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """Start, end (exclusive) and kind of each secret, by start and then by kind."""
     found = []
