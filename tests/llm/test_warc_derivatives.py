@@ -1,10 +1,11 @@
 """The archive's records are made up for the test."""
 
 import gzip
+import hashlib
+import re
+import zlib
 from pathlib import Path
 
-import pytest
-
 from rosterlens.llm import warc_derivatives as warc
 
 PAYLOAD = "<html><body><h1>Title</h1><p>Grüße &amp; more</body></html>".encode()
@@ -51,6 +52,60 @@ def test_the_text_has_menus_and_footers_too():
     assert warc.derive(response(page))[1][9] == "Home\nText\nSearch\nImprint"
 
 
+def answer(headers, payload, stated=None):
+    """A response with these HTTP headers."""
+    http = b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n\r\n" + payload
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\nContent-Length: {len(http)}\r\n"
+    return (head + (f"WARC-Payload-Digest: {stated}\r\n" if stated else "") + "\r\n").encode() + http + b"\r\n\r\n"
+
+
+def checks_and_text(record):
+    rows = warc.derive(record)
+    return {r[-1] for r in rows}, rows[1][9] if len(rows) > 1 else None
+
+
 def test_a_wrong_digest_is_reported():
-    with pytest.raises(ValueError):
-        warc.derive(response(PAYLOAD, "sha1:AAAA"))
+    assert checks_and_text(response(PAYLOAD, "sha1:AAAA")) == ({"differs"}, "Title\nGrüße & more")
+    assert checks_and_text(response(PAYLOAD, "sha256:" + hashlib.sha256(PAYLOAD).hexdigest()))[0] == {"matches"}
+    assert checks_and_text(response(PAYLOAD, "crc:1"))[0] == {"unknown algorithm"}
+
+
+def test_chunked_and_compressed_pages_are_read():
+    html = b"Content-Type: text/html"
+    chunks = b"".join(b"%x;a=b\r\n%s\r\n" % (len(c), c) for c in (PAYLOAD[:7], PAYLOAD[7:])) + b"0\r\n\r\n"
+    text = "Title\nGrüße & more"
+    chunked = html + b"\r\nTransfer-Encoding: chunked"
+    for payload in (chunks, chunks[:-5], PAYLOAD):
+        for stated in (warc.digest(PAYLOAD), warc.digest(payload)):
+            assert checks_and_text(answer(chunked, payload, stated)) == ({"matches"}, text)
+    packed = gzip.compress(PAYLOAD[:20]) + gzip.compress(PAYLOAD[20:])
+    raw = zlib.compress(PAYLOAD)[2:-4]
+    for name, payload in ((b"gzip", packed), (b"gzip", PAYLOAD), (b"deflate", zlib.compress(PAYLOAD)), (b"deflate", raw), (b"br", PAYLOAD)):
+        assert checks_and_text(answer(html + b"\r\nContent-Encoding: " + name, payload)) == ({"not stated"}, text)
+    long = b"<p>" + b" ".join(b"%d" % (i * i) for i in range(20_000))
+    cut = checks_and_text(answer(html + b"\r\nContent-Encoding: gzip", gzip.compress(long)[:30_000]))[1]
+    assert len(cut) > 10_000 and long.decode()[3:].startswith(cut)
+    whole = checks_and_text(answer(html + b"\r\nContent-Encoding: gzip", gzip.compress(long) + gzip.compress(b" end")))[1]
+    assert whole == long.decode()[3:] + " end"
+
+
+def test_only_text_is_converted():
+    image = b"\x89PNG\r\n\x1a\n\0\xff"
+    assert checks_and_text(answer(b"Content-Type: image/png", image))[1] is None
+    assert checks_and_text(answer(b"X: y", image))[1] is None
+    assert checks_and_text(answer(b"Content-Type: text/html\r\nContent-Encoding: br", b"\x8b\xff\xfe"))[1] is None
+    assert checks_and_text(answer(b"Content-Type: text/plain", b"a < b\n  c"))[1] == "a < b\n  c"
+
+
+def test_damaged_records_stop_nothing():
+    record = response(PAYLOAD)
+    for cut in range(0, len(record), 7):
+        assert len(warc.derive(record[:cut])) <= 2
+    assert checks_and_text(re.sub(rb"Content-Length: \d+", b"Content-Length: many", record))[1] == "Title\nGrüße & more"
+    assert checks_and_text(record.replace(b"\r\n", b"\n"))[1] == "Title\nGrüße & more"
+    for charset in (b"undefined", b"base64", b"none-such"):
+        assert checks_and_text(answer(b"Content-Type: text/html; charset=" + charset, PAYLOAD))[1] == "Title\nGrüße & more"
+
+
+def test_no_records(spark):
+    assert warc.derive_records(spark.createDataFrame([], "id long, record binary"), "id").collect() == []
