@@ -62,6 +62,8 @@ MOST = 0.8
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+#: References of this many bytes together are sent to every executor, so that no page has to move.
+BROADCAST_BYTES = 32 << 20
 DIGITS = re.compile(r"\d+")
 #: Elements whose names say nothing about furniture; those of headings often repeat their text.
 UNNAMED = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
@@ -369,13 +371,15 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """id, url and text: each page's main text, its blocks joined by line feeds; empty if there is none.
 
     White space inside a block becomes one space. Every page is compared with at most per_host references of its host. They
-    are small and joined by host: adaptive execution broadcasts them below its threshold, and splits the pages of a hot host
-    beyond it. Null html gives the empty text; pages without a host are compared with each other. Repeated rows give the same
+    are joined by a broadcast up to BROADCAST_BYTES; beyond it by host, where adaptive execution splits the pages of a hot
+    one. Null html gives the empty text; pages without a host are compared with each other. Repeated rows give the same
     text again. Other columns aren't returned.
     """
     host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^\w+://([^/?#]+)", 1), F.lit(""))
     rows = pages.select(F.col(id_col), F.col(url_col), F.coalesce(html_col, F.lit("")).alias("__html"), host.alias("__host"))
-    joined = rows.join(host_references(rows, per_host), "__host").select(id_col, url_col, "__html", "__references")
+    references = host_references(rows, per_host).checkpoint()
+    size = references.agg(F.sum(F.expr("aggregate(__references, 0L, (n, page) -> n + length(page))"))).first()[0] or 0
+    joined = rows.join(F.broadcast(references) if size <= BROADCAST_BYTES else references, "__host").select(id_col, url_col, "__html", "__references")
     schema = f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, `{url_col}` string, text string"
 
     def run(batches):

@@ -64,12 +64,14 @@ def test_comments_forms_and_menus_are_left_out_wherever_they_stand():
     assert texts_of_host(wrapped)[2] == "All of page 2.\nMore of 2."
 
 
-def test_any_partitioning_gives_the_same_texts(spark):
+def test_any_partitioning_gives_the_same_texts(spark, monkeypatch):
     page = "<body><div>Site of all pages</div><div class=text><p>Text {i}.</div><div class=foot>Imprint</div></body>"
     rows = [(i, "http://a.example/" + "x" * i, page.replace("{i}", str(i // 2))) for i in range(40)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     texts = {n: {r.page_id: r.text for r in page_text.extract_text(pages.repartition(n)).collect()} for n in (1, 23)}
-    assert texts[1] == texts[23] == {i: f"Text {i // 2}." for i in range(40)}
+    monkeypatch.setattr(page_text, "BROADCAST_BYTES", 0)
+    texts[5] = {r.page_id: r.text for r in page_text.extract_text(pages.repartition(5)).collect()}
+    assert texts[1] == texts[5] == texts[23] == {i: f"Text {i // 2}." for i in range(40)}
 
 
 def test_no_pages(spark):
