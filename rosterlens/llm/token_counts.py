@@ -121,6 +121,16 @@ class PrefixCounter:
             before += own[-1]
         return counts
 
+    def totals(self, chunks: list[str]) -> list[int]:
+        """Token count of each whole chunk: the count at the last prefix of each of its words, and one for each special token."""
+        found = []
+        for chunk in chunks:
+            special = self.split_special.findall(chunk) if self.special else ()
+            plain = self.split_special.split(chunk) if special else (chunk,)
+            found.append((len(special), [w for part in plain for w in WORD.findall(part)]))
+        self.words.learn(chain.from_iterable(words for _, words in found))
+        return [n + sum(self.words[w][-1] for w in words) for n, words in found]
+
     def steps(self, chunk: str) -> bytes:
         """For each character of the chunk, by how much it changes the count, as 16-bit integers."""
         counts, start = [], 0
@@ -137,39 +147,44 @@ class PrefixCounter:
 
 
 @lru_cache(maxsize=2)
-def step_table(path: str) -> ChunkTable:
+def chunk_table(path: str, every_prefix: bool) -> ChunkTable:
+    """Steps of each distinct chunk, or only its token count."""
     counter = PrefixCounter(path)
 
     def compute(chunks):
         gc.disable()  # counting makes many small objects but no cycles, and looking for some took nearly half of the time
         try:
-            return list(map(counter.steps, chunks))
+            return list(map(counter.steps, chunks)) if every_prefix else counter.totals(chunks)
         finally:
             gc.enable()
 
     return ChunkTable(compute)
 
 
-def with_prefix_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
+def with_prefix_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", every_prefix: bool = True) -> DataFrame:
     """docs with n_tokens and token_steps, the change of the count at each code point.
 
     The sum of the first k steps (16-bit little-endian integers) is the token count of the
-    text's first k code points, as the tokenizer gives it for them alone. A special
+    text's first k code points, as the tokenizer gives it for them alone. Without every_prefix, only the
+    last prefix, the whole text, is counted and token_steps left out, which are twice as long as the texts. A special
     token's string counts as that one token. A null or empty text has 0 tokens. Input columns of these names are replaced.
     """
 
     def prepare():
-        table = step_table(tokenizer_path)
+        table = chunk_table(tokenizer_path, every_prefix)
 
         def count(texts):
             chunks = [CHUNK.findall(t) for t in texts]
             table.learn(chain.from_iterable(chunks))
+            if not every_prefix:
+                return [[sum(map(table.__getitem__, c)) for c in chunks]]
             steps = [b"".join(map(table.__getitem__, c)) for c in chunks]
             return [int(np.frombuffer(s, dtype="<i2").sum(dtype=np.int64)) for s in steps], steps
 
         return count
 
-    return add_text_columns(docs, text_col, {"n_tokens": "bigint", "token_steps": "binary"}, prepare)
+    columns = {"n_tokens": "bigint"} | ({"token_steps": "binary"} if every_prefix else {})
+    return add_text_columns(docs, text_col, columns, prepare)
 
 
 def longest_within(text: Column, token_steps: Column, budget: int) -> Column:
@@ -190,7 +205,7 @@ def token_budget(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     """Size of every document in bytes and tokens, and whether it exceeds the token limit."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return with_prefix_counts(docs, path).select(
+    return with_prefix_counts(docs, path, every_prefix=False).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_tokens",
