@@ -72,20 +72,29 @@ def add_text_columns(
 class ChunkTable(dict):
     """Values of distinct text chunks: each is computed once and kept for the chunks that follow.
 
-    compute maps a list of new chunks to their values. The table starts afresh when it
-    holds max_chunks chunks or max_chars characters, so its memory is bounded.
+    compute maps a list of new chunks to their values. When the table holds half of max_chunks chunks or max_chars
+    characters, it starts afresh, but takes over what recurs from its last state. So its memory is bounded, and
+    frequent chunks are computed once however many rare ones pass by.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], max_chunks: int = 1_000_000, max_chars: int = 20_000_000):
         super().__init__()
         self.compute, self.max_chunks, self.max_chars, self.chars = compute, max_chunks, max_chars, 0
+        self.last: dict = {}
 
     def learn(self, chunks: Iterable[str]) -> None:
         """Make sure that every one of these chunks has its value."""
-        if len(self) > self.max_chunks or self.chars > self.max_chars:
+        if 2 * len(self) > self.max_chunks or 2 * self.chars > self.max_chars:
+            self.last = dict(self)
             self.clear()
             self.chars = 0
-        new = [c for c in set(chunks) if c not in self]
+        missing = [c for c in set(chunks) if c not in self]
+        self.chars += sum(map(len, missing))
+        new = []
+        for chunk in missing:
+            if chunk in self.last:
+                self[chunk] = self.last[chunk]
+            else:
+                new.append(chunk)
         if new:
             self.update(zip(new, self.compute(new)))
-            self.chars += sum(map(len, new))
