@@ -8,6 +8,9 @@ its stretch of the curve and fills sequences from end to end, cutting documents
 from __future__ import annotations
 
 import os
+import re
+import struct
+import zlib
 from functools import lru_cache
 from itertools import chain
 
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rosterlens.llm.batches import ChunkTable, add_text_columns, slices
+from rosterlens.llm.token_counts import byte_letters
 
 FEATURES, DIMENSIONS, BITS = 512, 4, 15
-PIECES = "doc_id {}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+PIECES = "doc_id {}, start long, length long, doc_tokens long, sequence_id long, offset long"
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -72,6 +76,8 @@ def curve_keys(texts: list[str]) -> list[int]:
 
 #: Marks that the tokenizer splits from a letter or digit before them.
 CLOSING_MARKS = b".,;:!?#*$%&|"
+#: Words of small Latin letters, in UTF-8: most tokenizers neither change nor split them before merging.
+SMALL_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 
 
 @lru_cache(maxsize=2)
@@ -83,9 +89,24 @@ def token_table(path: str) -> ChunkTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads for single words cost more than they save
     tokenizer = Tokenizer.from_file(path)
 
+    model, letters = tokenizer.model, byte_letters()
+
+    def merged(word):
+        """Ids of a word that is merged as it is: a third of the time of the tokenizer's own way, which checks it first."""
+        return [t.id for t in model.tokenize(word.decode("latin-1").translate(letters))]
+
+    def encoded(words):
+        return [e.ids for e in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
+
+    samples = ["a", "word", "straße", "été", "señor", "øre", "ÿ"]
+    keeps_words = encoded([w.encode() for w in samples]) == [merged(w.encode()) for w in samples]
+
     def encode(parts):
-        found = tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in parts], add_special_tokens=False)
-        return (np.array(e.ids, dtype="<u4").tobytes() for e in found)
+        simple = [keeps_words and SMALL_LETTERS.fullmatch(p) for p in parts]
+        others = iter(encoded([p for p, s in zip(parts, simple) if not s]))
+        for part, s in zip(parts, simple):
+            ids = merged(part) if s else next(others)
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
     parts = ChunkTable(encode, max_chunks=500_000)
 
@@ -135,19 +156,26 @@ def fill_sequences(documents, length: int):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    length: int = 2048,
+    end_id: int = 1,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    checksums: bool = False,
 ) -> DataFrame:
     """Pieces of documents in sequences of at most length tokens, similar documents together.
 
     The tokenizer must split texts at white space and ignore case. end_id follows each document's tokens, so
     a null or empty text gives one token. Returns doc_id, start (tokens of the document
-    before the piece), length, doc_tokens, sequence_id, offset (in the sequence) and ids, packed as little-endian unsigned 32-bit integers. Each token is in exactly one
-    piece. Other columns of docs are not returned; repeated rows are packed each.
+    before the piece), length, doc_tokens, sequence_id, offset (in the sequence) and ids, packed as little-endian unsigned 32-bit integers; with checksums,
+    ids_crc32 in place of ids, so that no ids leave the task. Each token is in exactly one piece. Other columns of docs are not returned; repeated rows are packed each.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     keyed = add_text_columns(rows, "text", {"curve_key": "bigint"}, lambda: lambda texts: [curve_keys(texts)])
     ordered = keyed.repartitionByRange("curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id", "text")
-    schema = PIECES.format(rows.schema["doc_id"].dataType.simpleString())
+    last, last_type = ("ids_crc32", pa.int64()) if checksums else ("ids", pa.binary())
+    schema = PIECES.format(rows.schema["doc_id"].dataType.simpleString()) + f", {last} {'long' if checksums else 'binary'}"
     id_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[rows.schema["doc_id"].dataType.simpleString()]
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -165,13 +193,13 @@ def pack_documents(
         number, out = TaskContext.get().partitionId() << 33, []
 
         def batch():
-            columns = [pa.array(c, type=t) for c, t in zip(zip(*out), [id_type, *[pa.int64()] * 5, pa.binary()])]
-            return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            columns = [pa.array(c, type=t) for c, t in zip(zip(*out), [id_type, *[pa.int64()] * 5, last_type])]
+            return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", last])
 
         for pieces in fill_sequences(encoded(batches), length):
             offset = 0
             for doc_id, at, ids, total in pieces:
-                out.append((doc_id, at, len(ids), total, number, offset, ids.tobytes()))
+                out.append((doc_id, at, len(ids), total, number, offset, zlib.crc32(ids) if checksums else ids.tobytes()))
                 offset += len(ids)
             number += 1
             if len(out) >= 2000:
@@ -187,6 +215,6 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     """Where every token of the documents lies in sequences of 2048, with a checksum per piece."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return pack_documents(docs, path).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    return pack_documents(docs, path, checksums=True).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

@@ -1,6 +1,6 @@
 import os
+import zlib
 from collections import defaultdict
-from zlib import crc32
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,6 +24,8 @@ def test_every_token_is_packed_once(spark, small_dir):
     texts = TEXTS + stored
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, start int")
     pieces = packing.pack_documents(docs, WORDS).collect()
+    sums = packing.pack_documents(docs, WORDS, checksums=True).collect()
+    assert sorted((r.doc_id, r.start, r.ids_crc32) for r in sums) == sorted((p.doc_id, p.start, zlib.crc32(p.ids)) for p in pieces)
     library = Tokenizer.from_file(WORDS)
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -49,3 +51,13 @@ def test_equal_texts_lie_together():
 
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), WORDS).count() == 0
+
+
+def test_every_way_of_encoding_a_word_gives_the_same_ids():
+    letters = [chr(c) for c in [*range(97, 123), *range(0xDF, 0x100)]]
+    words = letters + [a + b + c for a in letters for b in letters[::5] for c in "aeé"] + ["x÷y", "É", "e\u0301", "can't", "a1b"]
+    table = packing.token_table(WORDS)
+    data = [w.encode() for w in words]
+    table.learn(data)
+    library = Tokenizer.from_file(WORDS).encode_batch(words, add_special_tokens=False)
+    assert [np.frombuffer(table[w], "<u4").tolist() for w in data] == [e.ids for e in library]
