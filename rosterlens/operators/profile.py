@@ -49,10 +49,11 @@ def table_profile(df: DataFrame) -> DataFrame:
 def duplicate_count(df: DataFrame) -> DataFrame:
     """Rows equal to another row on every column (null equals null, NaN equals NaN); nothing removed.
 
-    Exact: grouping on all columns, which aggregates map-side first so that
-    repeats collapse before the shuffle.
+    Rows are told apart by 128 bits of hashes over all their values and over which of them are null,
+    so a shuffle carries a few bytes for each distinct row instead of all its columns.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    values = [v for c in df.columns for v in (F.col(c), F.col(c).isNull())]
+    groups = df.groupBy(F.xxhash64(*values), F.xxhash64(F.lit(1), *values)).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 
