@@ -98,3 +98,19 @@ def test_master_names_conflicts(spark):
     row = master.employee_master(df).collect()
     assert len(row) == 1 and (row[0].records, row[0].sources, row[0].conflicts) == (2, ["records", "sheet"], ["Sex"])
     assert (row[0].Sex, row[0].Zip, row[0].State) == (None, "a", "MA")
+
+
+@pytest.mark.parametrize("bits", [master.BITS, master.BITMAP_BITS])
+def test_master_leaves_single_records_where_they_are(spark, monkeypatch, bits):
+    """Also when most numbers share their bit with others."""
+    monkeypatch.setattr(master, "BITS", bits)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fields = [F.lit(None).cast("string").alias(c) for c in RECORD_COLUMNS if c not in ("EmpID", "Zip")]
+        once = spark.range(20_000).select(F.lit("records").alias("source"), F.col("id").alias("EmpID"), F.col("id").cast("string").alias("Zip"), *fields)
+        got = master.employee_master(once.union(once.where("EmpID % 3 = 0").withColumn("source", F.lit("sheet"))))
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        wrong = F.count_if((F.col("Zip") != F.col("EmpID").cast("string")) | (F.size("sources") != F.col("records")) | (F.size("conflicts") > 0))
+        assert tuple(got.agg(F.count("*"), F.sum("records"), wrong).first()) == (20_000, 26_667, 0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
