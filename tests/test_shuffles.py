@@ -1,6 +1,7 @@
 """Wide rows stay where they are; shuffles carry only what tells rows apart."""
 
 from rosterlens.operators import profile
+from rosterlens.plans import runs
 
 
 def plan_of(df) -> str:
@@ -13,3 +14,10 @@ def test_duplicates_are_counted_without_shuffling_their_columns(spark):
     got = profile.duplicate_count(spark.createDataFrame(rows, "wide string, other string, x double").repartition(3))
     assert got.collect()[0].duplicates == 3
     assert "keys=[wide" not in plan_of(got)
+
+
+def test_the_notebook_run_counts_duplicates_in_the_same_way(spark, small_dir, monkeypatch):
+    counted = []
+    monkeypatch.setattr(runs, "_write_all", lambda spark, run_dir, tables: counted.append(tables["duplicate_count"]))
+    runs.notebook_analysis_run(spark, small_dir)
+    assert "keys=[Employee_Name" not in plan_of(counted[0])
