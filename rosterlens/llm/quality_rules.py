@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm.batches import add_text_columns, slices, without
 
-#: A text is read as symbols of BITS bits, ORDER of them at a time, so a corpus of any size has at most 2**24 n-grams.
-ORDER, BITS = 4, 6
-SPACE, DIGIT, LETTERS_BEYOND_ASCII = 0, 27, 48
+#: A text is read as bytes, ORDER of them at a time.
+ORDER, BITS = 4, 8
+SPACE = 0
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
 COLUMNS = {
@@ -33,17 +33,16 @@ COLUMNS = {
 
 
 def symbol_table() -> np.ndarray:
-    """The symbol of each byte: white space, 26 letters of either case, digits, common marks; the others share what is left."""
-    table = np.zeros(256, np.int64)
-    table[33:127] = 40 + np.arange(33, 127) % 8
-    table[ord("A") : ord("Z") + 1] = table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    table[ord("0") : ord("9") + 1] = DIGIT
-    table[list(b".,;:!?'\"-()/")] = np.arange(28, 40)
-    table[128:] = LETTERS_BEYOND_ASCII + np.arange(128) % 16
+    """The symbol of each byte: its own value, so all letters, digits and scripts stay apart; only white space is one symbol."""
+    table = np.arange(1 << BITS)
+    table[0] = ord(" ")  # whose own place is free, as white space is 0
+    table[list(SPACES.encode())] = SPACE
     return table
 
 
 TABLE = symbol_table()
+#: Whether a symbol belongs to a letter or digit.
+LETTERED = np.array([b > 127 or chr(b).isalnum() for b in range(1 << BITS)])
 
 
 def read_symbols(text: bytes) -> np.ndarray:
@@ -61,27 +60,72 @@ def ngrams(symbols: np.ndarray) -> np.ndarray:
 
 def lettered_words(symbols: np.ndarray) -> int:
     """Words with a letter or digit."""
-    marks = symbols[(symbols <= DIGIT) | (symbols >= LETTERS_BEYOND_ASCII)] != SPACE
+    marks = symbols[LETTERED[symbols] | (symbols == SPACE)] != SPACE
     return int(np.count_nonzero(marks[1:] > marks[:-1]) + marks[:1].sum())
 
 
+def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One table of n-grams and their counts from several."""
+    grams, where = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return grams, np.bincount(where, weights=np.concatenate([n for _, n in parts]), minlength=len(grams)).astype(np.int64)
+
+
 def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """How often each n-gram occurs in all texts (gram, n). Each task adds up its own before the shuffle."""
 
     def run(batches):
-        counts = np.zeros(1 << ORDER * BITS, np.int64)
+        parts = [(np.empty(0, np.uint32), np.empty(0, np.int64))]
         for batch in batches:
             texts = [t or "" for t in batch.column(0).to_pylist()]
             for start, stop in slices(texts):
                 joined = (" " * ORDER).join(texts[start:stop])
-                grams, n = np.unique(ngrams(read_symbols(joined.encode("utf-8", "replace"))), return_counts=True)
-                counts[grams] += n
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["gram", "n"])
+                grams = ngrams(read_symbols(joined.encode("utf-8", "replace"))).astype(np.uint32)
+                parts.append(np.unique(grams, return_counts=True))
+                if sum(len(g) for g, _ in parts[1:]) > max(1_000_000, len(parts[0][0])):
+                    parts = [added_up(parts)]
+        grams, n = added_up(parts)
+        yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["gram", "n"])
 
     return docs.select(text_col).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+class CostTable:
+    """Costs of n-grams, looked up by hash; not a number for those it doesn't hold. Its size follows theirs."""
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        self.width = max(4, (2 * len(grams)).bit_length())
+        self.held, self.costs = np.full(1 << self.width, -1, np.int64), np.full(1 << self.width, np.nan, np.float32)
+        slot = self.first_slot(grams)
+        while len(grams):
+            free = self.held[slot] < 0
+            self.held[slot[free]] = grams[free]
+            placed = self.held[slot] == grams
+            self.costs[slot[placed]] = costs[placed]
+            grams, costs, slot = grams[~placed], costs[~placed], self.next_slot(slot[~placed])
+
+    def first_slot(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * 2654435761 & 0xFFFFFFFF) >> max(0, 32 - self.width)
+
+    def next_slot(self, slot: np.ndarray) -> np.ndarray:
+        return slot + 1 & (1 << self.width) - 1
+
+    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
+        slot = self.first_slot(grams)
+        held, found = self.held[slot], self.costs[slot]
+        left = np.flatnonzero(held != grams)
+        found[left] = np.nan
+        left = left[held[left] >= 0]
+        slot = slot[left]
+        while len(left):
+            slot = self.next_slot(slot)
+            held = self.held[slot]
+            hit = held == grams[left]
+            found[left[hit]] = self.costs[slot[hit]]
+            on = ~hit & (held >= 0)
+            left, slot = left[on], slot[on]
+        return found
+
+
 class KneserNey:
     """Interpolated modified Kneser-Ney model; probabilities and backoffs in sorted arrays, one pair for each order."""
 
@@ -123,14 +167,12 @@ class KneserNey:
             result = find(grams, own, find(backoff, own >> BITS, 1.0) * result)
         return result
 
-    def cost_table(self) -> np.ndarray:
-        """The cost in bits of every n-gram's last symbol, to be looked up by the n-gram; not a number if it never occurred."""
-        costs = np.full(1 << ORDER * BITS, np.nan, np.float32)
+    def cost_table(self) -> CostTable:
+        """The cost in bits of the last symbol of every n-gram that occurred."""
         grams, values = self.grams[-1]
-        costs[grams] = -np.log2(values)
-        return costs
+        return CostTable(grams, -np.log2(values))
 
-    def total_bits(self, keys: np.ndarray, costs: np.ndarray) -> float:
+    def total_bits(self, keys: np.ndarray, costs: CostTable) -> float:
         """What the last symbols of these n-grams cost together."""
         own = costs[keys]
         new = np.isnan(own)
@@ -140,7 +182,7 @@ class KneserNey:
 
 
 def fit_model(docs: DataFrame, text_col: str = "text") -> KneserNey:
-    """The model of all distinct texts. The driver gets at most 2**24 n-grams."""
+    """The model of all distinct texts. The driver gets each n-gram once; their number follows the scripts and spellings, not the length of the corpus."""
     counts = count_ngrams(docs.select(text_col).distinct(), text_col).toArrow()
     return KneserNey(counts["gram"].to_numpy(), counts["n"].to_numpy())
 

@@ -48,11 +48,25 @@ def test_ngrams_and_words_against_plain_loops():
         symbols = [int(quality_rules.TABLE[b]) for b in text]
         padded = [0, 0, 0, *symbols]
         assert quality_rules.ngrams(quality_rules.read_symbols(text)).tolist() == [
-            sum(s << 6 * (3 - j) for j, s in enumerate(padded[i : i + 4])) for i in range(len(symbols))]
+            sum(s << 8 * (3 - j) for j, s in enumerate(padded[i : i + 4])) for i in range(len(symbols))]
         words = bytes(32 if s == 0 else b for s, b in zip(symbols, text)).split()
         assert quality_rules.lettered_words(np.array(symbols, np.int64)) == sum(any(b > 127 or chr(b).isalnum() for b in w) for w in words)
 
 
+def test_all_bytes_but_white_space_stay_apart():
+    every = bytes(range(256))
+    symbols = quality_rules.read_symbols(every)
+    spaces = [i for i, b in enumerate(every) if bytes([b]).isspace()]
+    assert set(symbols[spaces]) == {quality_rules.SPACE} and len(set(symbols)) == 257 - len(spaces)
+
+
+def test_costs_are_found_by_ngram():
+    pick = np.random.default_rng(2)
+    grams = np.unique(pick.integers(0, 1 << 32, 5000))
+    table = quality_rules.CostTable(grams[::2], np.arange(len(grams[::2])))
+    assert table[grams[::2]].tolist() == list(range(len(grams[::2]))) and np.isnan(table[grams[1::2]]).all()
+
+
 def test_noise_is_rejected_and_prose_kept(spark):
     pick = random.Random(3)
     syllables = {"en": "the an er ing ou st re ha ti on".split(), "de": "sch ung ein ver ge lich keit be der und".split()}

@@ -20,4 +20,5 @@ def test_the_notebook_run_counts_duplicates_in_the_same_way(spark, small_dir, mo
     counted = []
     monkeypatch.setattr(runs, "_write_all", lambda spark, run_dir, tables: counted.append(tables["duplicate_count"]))
     runs.notebook_analysis_run(spark, small_dir)
-    assert "keys=[Employee_Name" not in plan_of(counted[0])
+    first = spark.read.parquet(f"{small_dir}/employee_records.parquet").columns[0]
+    assert f"keys=[{first}" not in plan_of(counted[0])
