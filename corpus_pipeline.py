@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.llm import exact_dedup, packing, quality_rules, secret_scan, similar_sets
+from rosterlens.llm.batches import checkpointed
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: five words, similarity 0.8 or more."""
     groups = similar_sets.group_similar(docs, n=5, percent=80)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct().checkpoint()
+    dropped = checkpointed(groups.where("doc_id != component_id").select("doc_id").distinct())
     return similar_sets.joined_ids(docs, dropped, "doc_id", "left_anti")
 
 

@@ -69,6 +69,20 @@ def add_text_columns(
     return source.mapInArrow(run, schema)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df.checkpoint(), after which the shuffle files that led to it are removed at once, not when Spark's driver next collects garbage.
+
+    So a job of many steps takes the disk of its largest step, not of all of them.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return df.select("*").checkpoint()  # a DataFrame keeps the setting it was made under
+    finally:
+        conf.set(setting, before)
+
+
 class ChunkTable(dict):
     """Values of distinct text chunks: each is computed once and kept for the chunks that follow.
 

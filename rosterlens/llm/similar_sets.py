@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
-from rosterlens.llm.batches import add_text_columns
+from rosterlens.llm.batches import add_text_columns, checkpointed
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Tables of up to so many ids are sent to all executors; larger ones are joined by a shuffle.
@@ -151,7 +151,7 @@ def gathered(df: DataFrame, most: int) -> DataFrame:
 
 def stored(df: DataFrame, most: int) -> DataFrame:
     """A checkpoint of df, which has at most `most` rows, in no more files than they need."""
-    return gathered(df, most).checkpoint()
+    return checkpointed(gathered(df, most))
 
 
 def joined_ids(df: DataFrame, ids: DataFrame, on: str, how: str) -> DataFrame:
@@ -279,12 +279,12 @@ def rare_difference_pairs(members: DataFrame, sets: DataFrame, percent: int) ->
     differences from the rarest to the most frequent, the first shared one stands early enough in both to leave room
     for all that they must share. So neither a common passage nor a large group of near copies brings all its nodes together.
     """
-    rows = differences(members, sets).checkpoint()
+    rows = checkpointed(differences(members, sets))
     counts = rows.groupBy("lead", "gram").agg(F.count("*").alias("n"))
     order = Window.partitionBy("lead", "node").orderBy("n", "gram")
     ranked = rows.join(counts, ["lead", "gram"]).withColumn("place", F.row_number().over(order) - 1)
     early = ranked.where("n > 1").where(F.col("place") * percent <= F.col("size") * (100 - percent))
-    early = early.withColumn("own", F.expr("size - common - place")).checkpoint()
+    early = checkpointed(early.withColumn("own", F.expr("size - common - place")))
     x, y = early.alias("x"), early.alias("y")
     room = F.least(F.col("x.own") + F.col("y.common"), F.col("y.own") + F.col("x.common"))
     enough = room * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size"))
@@ -331,12 +331,12 @@ def group_similar(
     columns = {"n_shingles": "bigint", "node": "bigint"}
     indexed = add_text_columns(rows, "text", columns | {"keys": "array<bigint>"}, lambda: keys)
     index = indexed.select(F.explode("keys").alias("key"), "node", F.col("n_shingles").alias("size"))
-    meeting = meeting_nodes(index).checkpoint()
+    meeting = checkpointed(meeting_nodes(index))
     met_rows = meeting.count()
     meeting = gathered(meeting, met_rows)
 
     sizes = add_text_columns(rows, "text", columns, lambda: lambda texts: described([ngram_set(t, n) for t in texts]))
-    known = sizes.select("doc_id", "n_shingles", "node").checkpoint()
+    known = checkpointed(sizes.select("doc_id", "n_shingles", "node"))
     first = known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     met = stored(meeting.select("node").distinct().join(first, "node"), met_rows)
     texts = joined_ids(rows, met, "doc_id", "inner").select("node", "text").dropDuplicates(["node"])
@@ -358,7 +358,7 @@ def group_similar(
     few = x.join(y, (F.col("x.key") == F.col("y.key")) & apart("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     members = left.where(F.col("n") > SMALL_KEY).select(F.col("lead.label").alias("lead"), "node", "size", "label").distinct()
     many = rare_difference_pairs(members, sets, percent)
-    others = few.union(many).distinct().join(tried.union(second), ["a", "b"], "left_anti").checkpoint()
+    others = checkpointed(few.union(many).distinct().join(tried.union(second), ["a", "b"], "left_anti"))
     compared = others.count()
     labels = components(links.union(similar_pairs(others, sets, percent, compared)), 2 * met_rows + compared)
     grouped = first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
