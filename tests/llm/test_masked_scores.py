@@ -24,6 +24,22 @@ def test_gradient_equals_small_differences():
         assert abs((loss(weights + moved) - loss(weights - moved)) / 2e-5 - found[i]) < 1e-5
 
 
+def test_sums_of_bytes_and_scores_equal_plain_loops():
+    texts = ["ab c" * 30, "é", "", "decade zz", "山上"]
+    around, symbols, text = masked_scores.windows(texts)
+    back = np.random.default_rng(2).standard_normal((len(around.place), masked_scores.HIDDEN))
+    values, sums = masked_scores.byte_sums(around, back)
+    plain = np.zeros((len(masked_scores.OFFSETS), 256, masked_scores.HIDDEN))
+    for i, d in enumerate(masked_scores.OFFSETS):
+        np.add.at(plain[i], around.line[around.place + d], back)
+    assert np.allclose(plain[:, values], sums) and np.isclose(plain.sum(), sums.sum())
+    for size in (1, 60):  # the larger weights give hidden values of 1 and scores whose exponentials overflow
+        weights = masked_scores.first_weights() * size
+        chances = masked_scores.forward(masked_scores.unpack(weights.astype(float)), around)[1]
+        expected = np.bincount(text, chances[np.arange(len(symbols)), symbols], len(texts))
+        assert np.allclose(masked_scores.text_scores(texts, weights), expected, rtol=1e-3)
+
+
 def test_held_out_texts_are_likelier_than_by_letter_frequency(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     network = masked_scores.fit_network(docs.where("doc_id % 5 != 0"))
