@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,16 +22,28 @@ ARROW_TYPES = {
 SLICE_CHARS = 1_000_000
 
 
-def slices(texts: Sequence[str], max_chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about max_chars together; a longer text is a range of its own."""
+def slices(lengths: Sequence[int], max_chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts of about max_chars together, by their lengths; a longer text is a range of its own."""
     start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > max_chars:
+    for i, length in enumerate(lengths):
+        if size and size + length > max_chars:
             yield start, i
             start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+        size += length
+    if start < len(lengths):
+        yield start, len(lengths)
+
+
+def text_parts(batches: Iterable[pa.RecordBatch], position: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Parts of the batches with their texts, null as the empty text.
+
+    Only one part's texts are Python strings at a time. A batch is let go before the next one is read, once its parts are.
+    """
+    for batch in batches:
+        texts = batch.column(position)
+        for start, stop in slices(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
+            yield batch.slice(start, stop - start), [t or "" for t in texts[start:stop].to_pylist()]
+        del batch, texts
 
 
 def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -59,12 +72,10 @@ def add_text_columns(
 
     def run(batches):
         compute = prepare()
-        for batch in batches:
-            texts = [t or "" for t in batch.column(position).to_pylist()]
-            for start, stop in slices(texts):
-                part = batch.slice(start, stop - start)
-                made = [pa.array(v, type=t) for v, t in zip(compute(texts[start:stop]), types)]
-                yield pa.RecordBatch.from_arrays([part.column(i) for i in keep] + made, names=names)
+        for part, texts in text_parts(batches, position):
+            made = [pa.array(v, type=t) for v, t in zip(compute(texts), types)]
+            yield pa.RecordBatch.from_arrays([part.column(i) for i in keep] + made, names=names)
+            del part
 
     return source.mapInArrow(run, schema)
 

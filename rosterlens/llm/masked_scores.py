@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.batches import add_text_columns, slices
+from rosterlens.llm.batches import add_text_columns, text_parts
 
 SIDE, HIDDEN = 6, 24
 #: A byte is predicted in two halves, the second one with the first one known, so that there are just 16 outcomes.
@@ -181,10 +181,8 @@ def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = 3) -> np.
 
         def run(batches):
             trainer = Trainer(shared.value)
-            for batch in batches:
-                texts = [t or "" for t in batch.column(0).to_pylist()]
-                for start, stop in slices(texts):
-                    trainer.learn(texts[start:stop])
+            for _, texts in text_parts(batches, 0):
+                trainer.learn(texts)
             if trainer.seen:
                 found = [pa.array([trainer.weights.astype(np.float64).tolist()]), pa.array([trainer.seen])]
                 yield pa.RecordBatch.from_arrays(found, names=["weights", "seen"])

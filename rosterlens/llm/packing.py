@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rosterlens.llm.batches import ChunkTable, add_text_columns, slices
+from rosterlens.llm.batches import ChunkTable, add_text_columns, text_parts
 from rosterlens.llm.token_counts import byte_letters
 
 FEATURES, DIMENSIONS, BITS = 512, 4, 15
@@ -84,7 +84,7 @@ SMALL_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 def token_table(path: str) -> ChunkTable:
     """Ids of words between ASCII white space, packed as little-endian unsigned 32-bit integers.
 
-    A word that ends in marks is put together from its two parts, so that each is encoded once.
+    A word that ends in marks is put together from its two parts, which are mostly words of the table too.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads for single words cost more than they save
     tokenizer = Tokenizer.from_file(path)
@@ -108,15 +108,16 @@ def token_table(path: str) -> ChunkTable:
             ids = merged(part) if s else next(others)
             yield struct.pack(f"<{len(ids)}I", *ids)
 
-    parts = ChunkTable(encode, max_chunks=500_000)
-
     def join(words):
         stems = [w.rstrip(CLOSING_MARKS) for w in words]
         split = [(s, w[len(s) :]) if s[-1:].isalnum() else (w, b"") for s, w in zip(stems, words)]
-        parts.learn(chain.from_iterable(split))
-        return (parts[a] + parts[b] for a, b in split)
+        found = {p: table.get(p) or table.last.get(p) for p in chain.from_iterable(split)}
+        new = [p for p, ids in found.items() if ids is None]
+        found.update(zip(new, encode(new)))
+        return (found[a] + found[b] for a, b in split)
 
-    return ChunkTable(join, max_chunks=500_000)
+    table = ChunkTable(join, max_chunks=500_000)
+    return table
 
 
 def words_of(text: str) -> list[bytes]:
@@ -181,13 +182,12 @@ def pack_documents(
 
     def encoded(batches):
         table = token_table(tokenizer_path)
-        for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for start, stop in slices(texts):
-                words = list(map(words_of, texts[start:stop]))
-                table.learn(chain.from_iterable(words))
-                for doc_id, w in zip(ids[start:stop], words):
-                    yield doc_id, np.frombuffer(b"".join(map(table.__getitem__, w)) + end, dtype="<u4")
+        for part, texts in text_parts(batches, 1):
+            ids, words = part.column(0).to_pylist(), list(map(words_of, texts))
+            del part
+            table.learn(chain.from_iterable(words))
+            for doc_id, w in zip(ids, words):
+                yield doc_id, np.frombuffer(b"".join(map(table.__getitem__, w)) + end, dtype="<u4")
 
     def run(batches):
         number, out = TaskContext.get().partitionId() << 33, []

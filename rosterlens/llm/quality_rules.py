@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.batches import add_text_columns, slices, without
+from rosterlens.llm.batches import add_text_columns, text_parts, without
 
 #: A text is read as bytes, ORDER of them at a time.
 ORDER, BITS = 4, 8
@@ -75,14 +75,12 @@ def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def run(batches):
         parts = [(np.empty(0, np.uint32), np.empty(0, np.int64))]
-        for batch in batches:
-            texts = [t or "" for t in batch.column(0).to_pylist()]
-            for start, stop in slices(texts):
-                joined = (" " * ORDER).join(texts[start:stop])
-                grams = ngrams(read_symbols(joined.encode("utf-8", "replace"))).astype(np.uint32)
-                parts.append(np.unique(grams, return_counts=True))
-                if sum(len(g) for g, _ in parts[1:]) > max(1_000_000, len(parts[0][0])):
-                    parts = [added_up(parts)]
+        for _, texts in text_parts(batches, 0):
+            joined = (" " * ORDER).join(texts)
+            grams = ngrams(read_symbols(joined.encode("utf-8", "replace"))).astype(np.uint32)
+            parts.append(np.unique(grams, return_counts=True))
+            if sum(len(g) for g, _ in parts[1:]) > max(1_000_000, len(parts[0][0])):
+                parts = [added_up(parts)]
         grams, n = added_up(parts)
         yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["gram", "n"])
 

@@ -61,3 +61,15 @@ def test_every_way_of_encoding_a_word_gives_the_same_ids():
     table.learn(data)
     library = Tokenizer.from_file(WORDS).encode_batch(words, add_special_tokens=False)
     assert [np.frombuffer(table[w], "<u4").tolist() for w in data] == [e.ids for e in library]
+
+
+def test_a_word_and_the_same_with_marks_share_one_table():
+    library = Tokenizer.from_file(WORDS)
+    table = packing.token_table(WORDS)
+    table.learn([b"harbour", b"ferry"])
+    table.last = dict(table)  # as if the table had started afresh
+    table.clear()
+    words = ["harbour,", "ferry", "pier!?", "...", "ferry."]
+    table.learn([w.encode() for w in words])
+    assert [np.frombuffer(table[w.encode()], "<u4").tolist() for w in words] == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+    assert set(table) == {w.encode() for w in words}
